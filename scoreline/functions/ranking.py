@@ -6,9 +6,9 @@ each slice is sorted locally, and every row gets ``slice offset + position``.
 The slice sizes form a table with one row per slice (bounded by the number of
 slices we ask for), so its running sum is cheap and it can be broadcast.
 
-The range exchange is sampled once per execution. The counting branch and the
-numbering branch are built from the same exchange, which Spark reuses inside a
-single query, so both see identical slices.
+Range boundaries are sampled each time a plan runs, so the sliced rows are
+written once as a reliable checkpoint in the cluster's shared checkpoint folder;
+the counts and the numbering both read that one copy.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.session import checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
@@ -30,21 +32,22 @@ def sequence_number(
     if slices is None:
         slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = max(1, slices)
-    parted = df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
-
-    sizes = parted.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(spark)
+    sliced = (
+        df.repartitionByRange(slices, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+        .checkpoint(eager=True)
+    )
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     # One row per slice: a single-partition running sum over at most `slices` rows.
     offsets = sizes.select(
         "_slice",
-        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
+        F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-
-    numbered = (
-        parted.sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-        .join(F.broadcast(offsets), "_slice")
+    return (
+        sliced.join(F.broadcast(offsets), "_slice")
         .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(1))
         .drop("_slice", "_pos", "_offset")
     )
-    return numbered

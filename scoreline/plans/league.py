@@ -154,7 +154,7 @@ totals AS (
            tm.display_name, tm.conference, tm.division
     FROM totals t JOIN league_teams tm ON tm.team_id = t.team_id
 ), ranked AS (
-    SELECT *, round(rate, 3) + 0.0 AS win_pct,
+    SELECT *, round(CAST(printf('%.30f', rate) AS DECIMAL(38,30)), 3)::DOUBLE AS win_pct,
            row_number() OVER (PARTITION BY season, division
                               ORDER BY rate DESC NULLS LAST, point_differential DESC NULLS LAST, team_id)
                AS division_rank
@@ -298,7 +298,7 @@ WHERE points_for IS NOT NULL AND points_against IS NOT NULL AND abs(points_for -
 GROUP BY season, team_id"""
 
 RANK_TIE_GROUPS_SQL = "WITH " + _STANDING_ROWS + """
-SELECT season, division, round(rate, 3) + 0.0 AS win_pct, point_differential, count(*) AS teams,
+SELECT season, division, round(CAST(printf('%.30f', rate) AS DECIMAL(38,30)), 3)::DOUBLE AS win_pct, point_differential, count(*) AS teams,
        list_sort(list(team_id)) AS team_ids
 FROM srows GROUP BY season, division, rate, point_differential HAVING count(*) >= 2"""
 
