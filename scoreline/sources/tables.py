@@ -18,6 +18,10 @@ def _shape(dtype: DataType) -> object:
         return tuple((f.name, _shape(f.dataType)) for f in dtype.fields)
     if isinstance(dtype, ArrayType):
         return ("array", _shape(dtype.elementType))
+    # Landed files may store wall-clock timestamps without a zone; the session
+    # zone is UTC, so they read as the declared timestamp unchanged.
+    if dtype.simpleString() == "timestamp_ntz":
+        return "timestamp"
     return dtype.simpleString()
 
 
