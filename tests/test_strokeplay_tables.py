@@ -42,3 +42,31 @@ def test_scoring_rank_is_gap_free_on_repartitioned_input(spark):
     root = data_root("sf0.01")
     ranks = [r[0] for r in jobs.scoring_summary(spark, root).select("scoring_rank").collect()]
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def _name_key(name):
+    import unicodedata
+
+    return " ".join(unicodedata.normalize("NFKC", name).casefold().split())
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_namesakes_match_brute_force(spark, dataset):
+    root = data_root(dataset)
+    groups = {}
+    for pid, name in duck(root).execute("SELECT player_id, player_name FROM golf_players").fetchall():
+        groups.setdefault(_name_key(name), []).append(pid)
+    want = {k: sorted(v) for k, v in groups.items() if len(v) > 1}
+    got = {r.name_key: r for r in jobs.namesake_players(spark, root).collect()}
+    assert set(got) == set(want)
+    assert all(got[k].n == len(v) and got[k].player_ids == v for k, v in want.items())
+
+
+def test_namesake_key_rules(spark):
+    from scoreline.operators import strokeplay as ops
+
+    # Made-up names: composed and decomposed accents, case, doubled and edge spaces.
+    rows = [(1, "Ana  Lopez"), (2, "ANA LOPEZ "), (3, "José Ruiz"), (4, "Jose\u0301 ruiz"), (5, "Jose Ruiz")]
+    df = spark.createDataFrame(rows, "player_id bigint, player_name string")
+    got = {r.name_key: r.player_ids for r in ops.namesake_players(df).collect()}
+    assert got == {"ana lopez": [1, 2], "josé ruiz": [3, 4]}
