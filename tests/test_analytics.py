@@ -58,6 +58,40 @@ def test_simple_rating_system_solves_its_equations(spark, dataset):
         assert r.games == len(rows)
         rhs = np.mean([m for m, _ in rows]) + np.mean([ratings[o].rating for _, o in rows])
         assert abs(r.rating - rhs) < 1e-6
+    for total in _group_sums(played, {k: r.rating for k, r in ratings.items()}).values():
+        assert abs(total) < 1e-6
+
+
+def _group_sums(played, rating):
+    """Sum of ratings per connected group of (season, team) keys, found by union-find."""
+    parent = {k: k for k in played}
+
+    def find(k):
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
+        return k
+
+    for key, rows in played.items():
+        for _, other in rows:
+            parent[find(key)] = find(other)
+    sums = defaultdict(float)
+    for key in played:
+        sums[find(key)] += rating[key]
+    return sums
+
+
+def test_rating_system_large_group_solver_matches_exact(spark):
+    from scoreline.operators import ratings, staging
+    from scoreline.sources.tables import read_table
+
+    games = staging.stage_games(read_table(spark, data_root("odd"), "league_games"))
+    exact = {(r.season, r.team_id): r for r in ratings.simple_rating_system(games).collect()}
+    spread = {(r.season, r.team_id): r for r in ratings.simple_rating_system(games, local_teams=0).collect()}
+    assert set(exact) == set(spread)
+    for key, r in exact.items():
+        assert spread[key].games == r.games
+        assert math.isclose(spread[key].rating, r.rating, abs_tol=1e-6)
 
 
 def test_sketch_error_bounds(spark, dataset):
