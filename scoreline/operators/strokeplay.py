@@ -187,6 +187,48 @@ def rolling_scoring_form(rounds: DataFrame, tournaments: DataFrame) -> DataFrame
     )
 
 
+def round_difficulty(rounds: DataFrame) -> DataFrame:
+    """Per tournament and round number over plausible rounds: scoring relative to par.
+
+    ``difficulty_rank`` is 1 for the round with the highest mean to-par within its
+    tournament, shared on ties. The window runs over the aggregated rows (one per
+    round number), never over round rows.
+    """
+    per_round = plausible_rounds(rounds).groupBy("tournament_id", "round_number").agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.avg("strokes").alias("avg_strokes"),
+        F.avg("score_to_par").alias("avg_to_par"),
+        F.avg((F.col("score_to_par") < 0).cast("double")).alias("under_par_share"),
+    )
+    hardest = Window.partitionBy("tournament_id").orderBy(F.col("avg_to_par").desc())
+    return per_round.withColumn("difficulty_rank", F.rank().over(hardest).cast("int"))
+
+
+def cut_line_by_tournament(rounds: DataFrame) -> DataFrame:
+    """Per tournament: the 36-hole score that separated players who went on from those who stopped.
+
+    The field is the players with exactly one plausible round 1 and one round 2;
+    their opening total is the sum of those two rounds' strokes. A player
+    advanced if they also have a plausible round numbered 3 or more. The cut line
+    is the highest opening total among advanced players; ``best_missed`` the
+    lowest among the rest.
+    """
+    per_player = plausible_rounds(rounds).groupBy("tournament_id", "player_id").agg(
+        F.count_if(F.col("round_number") == 1).alias("_r1"),
+        F.count_if(F.col("round_number") == 2).alias("_r2"),
+        F.sum(F.when(F.col("round_number").isin(1, 2), F.col("strokes"))).alias("opening_total"),
+        F.max((F.col("round_number") >= 3).cast("int")).alias("_on"),
+    ).where((F.col("_r1") == 1) & (F.col("_r2") == 1))
+    advanced = F.col("_on") == 1
+    return per_player.groupBy("tournament_id").agg(
+        F.count(F.lit(1)).alias("field"),
+        F.count_if(advanced).alias("advanced"),
+        F.count_if(~advanced).alias("missed"),
+        F.max(F.when(advanced, F.col("opening_total"))).alias("cut_line"),
+        F.min(F.when(~advanced, F.col("opening_total"))).alias("best_missed"),
+    )
+
+
 def _name_key(names: pd.Series) -> pd.Series:
     """NFKC form, case-folded, inner white-space runs collapsed, ends trimmed."""
     return names.map(

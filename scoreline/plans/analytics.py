@@ -25,6 +25,16 @@ def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.elo_ratings(ratings.elo_games(_games(spark, root)))
 
 
+def elo_game_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Both teams' Elo before and after every rated game."""
+    return ratings.elo_game_ratings(ratings.elo_games(_games(spark, root)))
+
+
+def season_elo_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team: Elo at the start and end of its season, the change and the peak."""
+    return ratings.season_elo_summary(ratings.elo_games(_games(spark, root)))
+
+
 def simple_rating_system(spark: SparkSession, root: str) -> DataFrame:
     """Per season, margin-based team ratings adjusted for opponent strength."""
     return ratings.simple_rating_system(_games(spark, root))

@@ -147,6 +147,16 @@ def tied_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered under their raw names.
 
+def round_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring relative to par per tournament and round number, ranked hardest first."""
+    return strokeplay.round_difficulty(_rounds(spark, root))
+
+
+def cut_line_by_tournament(spark: SparkSession, root: str) -> DataFrame:
+    """Per tournament, the opening 36-hole total that separated advancing players from the rest."""
+    return strokeplay.cut_line_by_tournament(_rounds(spark, root))
+
+
 _SCORING = """
 scoring AS (
     SELECT e.tournament_id, e.player_id, e.rounds_played, e.total_strokes, e.score_to_par,
@@ -342,3 +352,31 @@ sides AS (
     FROM summary ORDER BY scoring_average, player_id LIMIT 1
 )
 SELECT * FROM team UNION ALL SELECT * FROM golfer"""
+
+_PLAUSIBLE = """
+    SELECT DISTINCT * FROM golf_round_scores
+    WHERE strokes BETWEEN 55 AND 100 AND score_to_par IS NOT NULL
+      AND strokes - score_to_par BETWEEN 68 AND 74"""
+
+ROUND_DIFFICULTY_SQL = "WITH r AS (" + _PLAUSIBLE + """
+), g AS (
+    SELECT tournament_id, round_number, count(*) AS rounds, avg(strokes) AS avg_strokes,
+           avg(score_to_par) AS avg_to_par, avg(CASE WHEN score_to_par < 0 THEN 1.0 ELSE 0.0 END) AS under_par_share
+    FROM r GROUP BY tournament_id, round_number
+)
+SELECT *, CAST(rank() OVER (PARTITION BY tournament_id ORDER BY avg_to_par DESC) AS INTEGER) AS difficulty_rank
+FROM g"""
+
+CUT_LINE_BY_TOURNAMENT_SQL = "WITH r AS (" + _PLAUSIBLE + """
+), p AS (
+    SELECT tournament_id, player_id,
+           sum(CASE WHEN round_number IN (1, 2) THEN strokes END) AS opening_total,
+           bool_or(round_number >= 3) AS advanced
+    FROM r GROUP BY tournament_id, player_id
+    HAVING count(*) FILTER (WHERE round_number = 1) = 1 AND count(*) FILTER (WHERE round_number = 2) = 1
+)
+SELECT tournament_id, count(*) AS field, count(*) FILTER (WHERE advanced) AS advanced,
+       count(*) FILTER (WHERE NOT advanced) AS missed,
+       max(opening_total) FILTER (WHERE advanced) AS cut_line,
+       min(opening_total) FILTER (WHERE NOT advanced) AS best_missed
+FROM p GROUP BY tournament_id"""

@@ -44,6 +44,49 @@ def test_elo_matches_sequential_reference(spark, dataset):
         assert math.isclose(r.rating, rating[t], abs_tol=1e-6)
 
 
+def _sequential_elo(root):
+    """Per rated game in order: (game_id, season, date, home, away, home_pre, away_pre, home_post, away_post)."""
+    rating, out = defaultdict(lambda: 1500.0), []
+    for gid, season, day, h, a, hs, as_ in duck(root).execute(RATED_GAMES_SQL).fetchall():
+        e = 1.0 / (1.0 + 10.0 ** ((rating[a] - rating[h]) / 400.0))
+        d = 20.0 * ((1.0 if hs > as_ else 0.5 if hs == as_ else 0.0) - e)
+        out.append((gid, season, day, h, a, rating[h], rating[a], rating[h] + d, rating[a] - d))
+        rating[h], rating[a] = rating[h] + d, rating[a] - d
+    return out
+
+
+def test_elo_game_ratings_match_sequential_reference(spark, dataset):
+    root = data_root(dataset)
+    want = {g[0]: g for g in _sequential_elo(root)}
+    got = {r.game_id: r for r in jobs.elo_game_ratings(spark, root).collect()}
+    assert set(got) == set(want)
+    for gid, r in got.items():
+        w = want[gid]
+        assert (r.season, r.game_date, r.home_team_id, r.away_team_id) == w[1:5]
+        for value, expected in zip((r.home_pre, r.away_pre, r.home_post, r.away_post), w[5:]):
+            assert math.isclose(value, expected, abs_tol=1e-6)
+
+
+def test_season_elo_summary_matches_sequential_reference(spark, dataset):
+    root = data_root(dataset)
+    want = {}
+    for _, season, _, h, a, hpre, apre, hpost, apost in _sequential_elo(root):
+        for team, pre, post in ((h, hpre, hpost), (a, apre, apost)):
+            s = want.setdefault((season, team), {"games": 0, "start": pre, "peak": post})
+            s["games"] += 1
+            s["end"] = post
+            s["peak"] = max(s["peak"], post)
+    got = {(r.season, r.team_id): r for r in jobs.season_elo_summary(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, r in got.items():
+        w = want[key]
+        assert r.games == w["games"]
+        assert math.isclose(r.start_rating, w["start"], abs_tol=1e-6)
+        assert math.isclose(r.end_rating, w["end"], abs_tol=1e-6)
+        assert math.isclose(r.peak_rating, w["peak"], abs_tol=1e-6)
+        assert math.isclose(r.change, w["end"] - w["start"], abs_tol=1e-6)
+
+
 def test_simple_rating_system_solves_its_equations(spark, dataset):
     root = data_root(dataset)
     games = duck(root).execute(RATED_GAMES_SQL).fetchall()

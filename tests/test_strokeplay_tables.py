@@ -28,6 +28,8 @@ CASES = [
     ("results_rounds_reconcile", jobs.RESULTS_ROUNDS_RECONCILE_SQL),
     ("player_tournament_history", jobs.PLAYER_TOURNAMENT_HISTORY_SQL),
     ("tied_leaderboard", jobs.TIED_LEADERBOARD_SQL),
+    ("round_difficulty", jobs.ROUND_DIFFICULTY_SQL),
+    ("cut_line_by_tournament", jobs.CUT_LINE_BY_TOURNAMENT_SQL),
 ]
 
 
