@@ -337,3 +337,38 @@ def rank_tie_groups(ranked: DataFrame) -> DataFrame:
         "season", "division", round_half_away(F.col("rate"), 3).alias("win_pct"),
         "point_differential", "teams", "team_ids",
     )
+
+
+def rest_day_splits(rated: DataFrame) -> DataFrame:
+    """Per season: games and home-win rate by which side had more rest since its previous game.
+
+    ``rated`` is one row per game (see ``ratings.rated_games``). Rest is the days
+    since the team's previous game of the same season, in (game_date, game_id)
+    order; a team's first game has no rest figure, which puts the game in
+    ``unknown``. Sides are unpivoted with ``inline`` and folded back per game.
+    """
+    sides = rated.select(
+        "game_id", "season", "game_date", (F.col("home_score") > F.col("away_score")).alias("home_win"),
+        F.inline(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), F.lit(True).alias("is_home")),
+            F.struct(F.col("away_team_id").alias("team_id"), F.lit(False).alias("is_home")),
+        )),
+    )
+    previous = Window.partitionBy("season", "team_id").orderBy("game_date", "game_id")
+    rested = sides.withColumn("rest_days", F.datediff("game_date", F.lag("game_date").over(previous)))
+    per_game = rested.groupBy("season", "game_id").agg(
+        F.max("home_win").alias("home_win"),
+        F.max(F.when(F.col("is_home"), F.col("rest_days"))).alias("home_rest"),
+        F.max(F.when(~F.col("is_home"), F.col("rest_days"))).alias("away_rest"),
+    )
+    edge = (
+        F.when(F.col("home_rest").isNull() | F.col("away_rest").isNull(), "unknown")
+        .when(F.col("home_rest") > F.col("away_rest"), "home_more_rest")
+        .when(F.col("home_rest") < F.col("away_rest"), "away_more_rest")
+        .otherwise("same_rest")
+    )
+    return per_game.groupBy("season", edge.alias("rest_edge")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if("home_win").alias("home_wins"),
+        F.avg(F.col("home_win").cast("double")).alias("home_win_rate"),
+    )

@@ -229,6 +229,41 @@ def cut_line_by_tournament(rounds: DataFrame) -> DataFrame:
     )
 
 
+def player_form_streaks(rounds: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Per player: plausible rounds and the longest run of consecutive rounds under par.
+
+    Rounds of dated tournaments are ordered by end_date, tournament_id,
+    round_number, strokes and score_to_par. Runs are gaps-and-islands: along a run
+    of under-par rounds, a round's position among all rounds minus its position
+    among under-par rounds is constant. The earliest run wins ties; run_start and
+    run_end are the end dates of its first and last round, NULL when there is none.
+    """
+    dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
+    rows = plausible_rounds(rounds).join(dated, "tournament_id", "inner")
+    player = Window.partitionBy("player_id")
+    ranked = rows.withColumn("_pos", F.row_number().over(player.orderBy(
+        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")))
+    under = ranked.where(F.col("score_to_par") < 0).withColumn(
+        "_island", F.col("_pos") - F.row_number().over(player.orderBy("_pos"))
+    )
+    runs = under.groupBy("player_id", "_island").agg(
+        F.count(F.lit(1)).alias("length"),
+        F.min("_pos").alias("start_pos"),
+        F.min_by("end_date", "_pos").alias("run_start"),
+        F.max_by("end_date", "_pos").alias("run_end"),
+    )
+    best = runs.groupBy("player_id").agg(F.max_by(
+        F.struct("run_start", "run_end", "length"), F.struct(F.col("length"), -F.col("start_pos"))
+    ).alias("best"))
+    counted = ranked.groupBy("player_id").agg(F.count(F.lit(1)).alias("rounds"))
+    return counted.join(best, "player_id", "left").select(
+        "player_id", "rounds",
+        F.coalesce(F.col("best.length"), F.lit(0)).cast("bigint").alias("longest_run"),
+        F.col("best.run_start").alias("run_start"),
+        F.col("best.run_end").alias("run_end"),
+    )
+
+
 def _name_key(names: pd.Series) -> pd.Series:
     """NFKC form, case-folded, inner white-space runs collapsed, ends trimmed."""
     return names.map(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.operators import league, staging
+from scoreline.operators import league, ratings, staging
 from scoreline.sources.tables import read_table
 
 
@@ -121,6 +121,11 @@ def rank_tie_groups(spark: SparkSession, root: str) -> DataFrame:
     return league.rank_tie_groups(ranked)
 
 
+def rest_day_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, home-win rate by which side had more days of rest since its previous game."""
+    return league.rest_day_splits(ratings.rated_games(_games(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered under their raw names.
 
@@ -321,3 +326,33 @@ ordered AS (
 ), teams AS (SELECT DISTINCT season, team_id FROM tg)
 SELECT t.season, t.team_id, coalesce(b.len, 0) AS longest_streak, b.s AS streak_start, b.e AS streak_end
 FROM teams t LEFT JOIN best b ON b.season = t.season AND b.team_id = t.team_id AND b.pick = 1"""
+
+REST_DAY_SPLITS_SQL = """
+WITH g AS (
+    SELECT game_id, season, game_date, home_team_id, away_team_id, home_score, away_score FROM (
+        SELECT DISTINCT * FROM league_games
+        WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND home_team_id <> away_team_id
+    )
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY home_score, away_score, game_date, season, week,
+                                                              home_team_id, away_team_id) = 1
+), s AS (
+    SELECT game_id, season, game_date, home_team_id AS team_id, TRUE AS is_home, home_score > away_score AS home_win FROM g
+    UNION ALL
+    SELECT game_id, season, game_date, away_team_id, FALSE, home_score > away_score FROM g
+), r AS (
+    SELECT *, date_diff('day', lag(game_date) OVER (PARTITION BY season, team_id ORDER BY game_date, game_id),
+                        game_date) AS rest_days
+    FROM s
+), p AS (
+    SELECT season, game_id, bool_or(home_win) AS home_win,
+           max(rest_days) FILTER (WHERE is_home) AS home_rest, max(rest_days) FILTER (WHERE NOT is_home) AS away_rest
+    FROM r GROUP BY season, game_id
+)
+SELECT season,
+       CASE WHEN home_rest IS NULL OR away_rest IS NULL THEN 'unknown'
+            WHEN home_rest > away_rest THEN 'home_more_rest'
+            WHEN home_rest < away_rest THEN 'away_more_rest'
+            ELSE 'same_rest' END AS rest_edge,
+       count(*) AS games, count(*) FILTER (WHERE home_win) AS home_wins,
+       avg(CASE WHEN home_win THEN 1.0 ELSE 0.0 END) AS home_win_rate
+FROM p GROUP BY 1, 2"""

@@ -152,6 +152,11 @@ def round_difficulty(spark: SparkSession, root: str) -> DataFrame:
     return strokeplay.round_difficulty(_rounds(spark, root))
 
 
+def player_form_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per player, the longest run of consecutive rounds under par."""
+    return strokeplay.player_form_streaks(_rounds(spark, root), _tournaments(spark, root))
+
+
 def cut_line_by_tournament(spark: SparkSession, root: str) -> DataFrame:
     """Per tournament, the opening 36-hole total that separated advancing players from the rest."""
     return strokeplay.cut_line_by_tournament(_rounds(spark, root))
@@ -380,3 +385,23 @@ SELECT tournament_id, count(*) AS field, count(*) FILTER (WHERE advanced) AS adv
        max(opening_total) FILTER (WHERE advanced) AS cut_line,
        min(opening_total) FILTER (WHERE NOT advanced) AS best_missed
 FROM p GROUP BY tournament_id"""
+
+PLAYER_FORM_STREAKS_SQL = "WITH r AS (" + _PLAUSIBLE + """
+), j AS (
+    SELECT r.*, t.end_date,
+           row_number() OVER (PARTITION BY player_id
+                              ORDER BY t.end_date, r.tournament_id, round_number, strokes, score_to_par) AS pos
+    FROM r JOIN (SELECT DISTINCT tournament_id, end_date FROM golf_tournaments WHERE end_date IS NOT NULL) t
+      ON t.tournament_id = r.tournament_id
+), u AS (
+    SELECT *, pos - row_number() OVER (PARTITION BY player_id ORDER BY pos) AS island FROM j WHERE score_to_par < 0
+), runs AS (
+    SELECT player_id, count(*) AS length, min(pos) AS start_pos,
+           arg_min(end_date, pos) AS run_start, arg_max(end_date, pos) AS run_end
+    FROM u GROUP BY player_id, island
+), best AS (
+    SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY length DESC, start_pos) = 1
+)
+SELECT c.player_id, c.rounds, coalesce(b.length, 0) AS longest_run, b.run_start, b.run_end
+FROM (SELECT player_id, count(*) AS rounds FROM j GROUP BY player_id) c
+LEFT JOIN best b ON b.player_id = c.player_id"""

@@ -27,6 +27,7 @@ CASES = [
     ("home_away_splits", jobs.HOME_AWAY_SPLITS_SQL),
     ("close_game_records", jobs.CLOSE_GAME_RECORDS_SQL),
     ("rank_tie_groups", jobs.RANK_TIE_GROUPS_SQL),
+    ("rest_day_splits", jobs.REST_DAY_SPLITS_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ CASES = [
     ("tied_leaderboard", jobs.TIED_LEADERBOARD_SQL),
     ("round_difficulty", jobs.ROUND_DIFFICULTY_SQL),
     ("cut_line_by_tournament", jobs.CUT_LINE_BY_TOURNAMENT_SQL),
+    ("player_form_streaks", jobs.PLAYER_FORM_STREAKS_SQL),
 ]
 
 
