@@ -1,4 +1,4 @@
-"""Gap-free global numbering without funnelling a table through one partition.
+"""Gap-free numbering, global or within groups, without funnelling rows through one task.
 
 A window with no ``partitionBy`` moves every row into a single task. Instead the
 rows are range-partitioned on the full sort key into a fixed number of slices,
@@ -6,6 +6,12 @@ each slice is sorted locally, and every row gets ``slice offset + position``.
 The slice sizes form a table with one row per slice (bounded by the number of
 slices we ask for), so its running sum is cheap and it can be broadcast.
 
+Numbering within groups uses the same slices: the group columns lead the range
+key, so a group holding a large share of the rows is spread over many slices
+instead of landing in one task. Each slice holds a contiguous run of each group;
+a table with one row per (group, slice) gives the run's first in-slice position
+and the number of the group's rows in earlier slices.
+
 Range boundaries are sampled each time a plan runs, so the sliced rows are
 written once as a reliable checkpoint in the cluster's shared checkpoint folder;
 the counts and the numbering both read that one copy.
@@ -28,26 +34,93 @@ def sequence_number(
     slices: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order on the rows."""
+    sliced = _slice_rows(df, order, slices)
+    sizes = sliced.groupBy("_seq_slice").agg(F.count(F.lit(1)).alias("_seq_n"))
+    # One row per slice: a single-partition running sum over at most `slices` rows.
+    offsets = sizes.select(
+        "_seq_slice",
+        F.sum("_seq_n").over(Window.orderBy("_seq_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_seq_offset"),
+    ).fillna(0, subset=["_seq_offset"])
+    return (
+        sliced.join(F.broadcast(offsets), "_seq_slice")
+        .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") + F.lit(1))
+        .drop("_seq_slice", "_seq_pos", "_seq_offset")
+    )
+
+
+def _slice_rows(df: DataFrame, order: list[Column], slices: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with slice and in-slice position, checkpointed."""
     spark = df.sparkSession
     if slices is None:
         slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(1, slices)
     checkpoint_dir(spark)
-    sliced = (
-        df.repartitionByRange(slices, *order)
+    return (
+        df.repartitionByRange(max(1, slices), *order)
         .sortWithinPartitions(*order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+        .withColumn("_seq_slice", F.spark_partition_id())
+        .withColumn("_seq_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .checkpoint(eager=True)
     )
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per slice: a single-partition running sum over at most `slices` rows.
-    offsets = sizes.select(
-        "_slice",
-        F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+
+
+# Groups above this many rows are numbered over slices; smaller ones by a plain
+# per-group window, whose single task then sorts at most this many rows.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def _sliced_within(df: DataFrame, keys: list[str], order: list[Column], name: str, slices: int | None) -> DataFrame:
+    """Number rows within groups over range slices, so one group may span many tasks."""
+    sliced = _slice_rows(df, [*[F.col(k) for k in keys], *order], slices)
+    runs = sliced.groupBy("_seq_slice", *keys).agg(
+        F.min("_seq_pos").alias("_seq_first"), F.count(F.lit(1)).alias("_seq_n")
+    )
+    # At most one row per group and slice, so even a very large group has few rows here.
+    earlier = Window.partitionBy(*keys).orderBy("_seq_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        F.col("_seq_slice").alias("_seq_o_slice"), *[F.col(k).alias(f"_seq_o_{k}") for k in keys], "_seq_first",
+        F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_offset"),
+    )
+    cond = F.col("_seq_slice") == F.col("_seq_o_slice")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_seq_o_{k}"))
     return (
-        sliced.join(F.broadcast(offsets), "_slice")
-        .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(1))
-        .drop("_slice", "_pos", "_offset")
+        sliced.join(offsets, cond)
+        .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") - F.col("_seq_first") + F.lit(1))
+        .drop("_seq_slice", "_seq_pos", "_seq_first", "_seq_offset", "_seq_o_slice", *[f"_seq_o_{k}" for k in keys])
     )
+
+
+def sequence_within(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    name: str,
+    slices: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name`` = 1..n within each group of ``keys`` following ``order``.
+
+    A grouped count (combined map-side) finds the groups holding more than
+    ``hot_rows`` rows. The other groups are numbered by an ordinary per-group
+    window; the hot ones, if any, by range slices, so a group with a large share
+    of all rows never sorts in one task. ``hot_rows=0`` numbers every group over
+    slices. ``order`` must be a total order on a group's rows for the numbers to
+    be repeatable. Group keys are matched null-safely, so a NULL key is a group too.
+    """
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+
+    if hot_rows <= 0:
+        return _sliced_within(df, keys, order, name, slices)
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_rows")).where(
+        F.col("_seq_rows") > hot_rows
+    ).select(*[F.col(k).alias(f"_seq_h_{k}") for k in keys])
+    if hot.limit(1).count() == 0:
+        return plain(df)
+    match = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_seq_h_{k}"))
+        match = c if match is None else match & c
+    cold_rows = df.join(hot, match, "left_anti")
+    hot_rows_df = df.join(hot, match, "left_semi")
+    return plain(cold_rows).unionByName(_sliced_within(hot_rows_df, keys, order, name, slices))

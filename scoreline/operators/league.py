@@ -15,6 +15,7 @@ from scoreline.functions.expressions import (
     result_letter,
     round_half_away,
 )
+from scoreline.functions.ranking import HOT_GROUP_ROWS, sequence_within
 
 TEAM_GAME_COLUMNS = [
     "game_id", "season", "week", "game_date", "team_id", "opponent_id",
@@ -189,23 +190,23 @@ def head_to_head_records(team_games: DataFrame) -> DataFrame:
     )
 
 
-def longest_win_streaks(games: DataFrame) -> DataFrame:
+def longest_win_streaks(games: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per (season, team), the longest run of consecutive wins over distinct game rows.
 
     Runs are found as gaps-and-islands: within a team's season, the difference
     between a row's position among all games and among its wins is constant
-    along a run of wins. Both windows are partitioned by (season, team).
+    along a run of wins. Both positions come from sliced numbering within
+    (season, team), and runs are grouped counts, so no team's games meet in one
+    task however many rows it holds.
     """
     sides = game_sides(games.distinct())
     # Score columns close the order, so rows that share a game id sort the same way every run.
     order = [F.col("game_date"), F.col("week"), F.col("game_id"),
              F.col("points_for").asc_nulls_first(), F.col("points_against").asc_nulls_first()]
-    team_season = Window.partitionBy("season", "team_id")
-    ranked = sides.withColumn("_pos", F.row_number().over(team_season.orderBy(*order)))
-    wins = ranked.where(F.col("result") == "W").withColumn(
-        "_island",
-        F.col("_pos") - F.row_number().over(team_season.orderBy("_pos")),
-    )
+    ranked = sequence_within(sides, ["season", "team_id"], order, "_pos", hot_rows=hot_rows)
+    wins = sequence_within(
+        ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos", hot_rows=hot_rows
+    ).withColumn("_island", F.col("_pos") - F.col("_win_pos"))
     runs = wins.groupBy("season", "team_id", "_island").agg(
         F.count(F.lit(1)).alias("length"),
         F.min("_pos").alias("start_pos"),
@@ -339,13 +340,15 @@ def rank_tie_groups(ranked: DataFrame) -> DataFrame:
     )
 
 
-def rest_day_splits(rated: DataFrame) -> DataFrame:
+def rest_day_splits(rated: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per season: games and home-win rate by which side had more rest since its previous game.
 
     ``rated`` is one row per game (see ``ratings.rated_games``). Rest is the days
     since the team's previous game of the same season, in (game_date, game_id)
     order; a team's first game has no rest figure, which puts the game in
-    ``unknown``. Sides are unpivoted with ``inline`` and folded back per game.
+    ``unknown``. Sides are unpivoted with ``inline``, numbered within (season,
+    team) by sliced numbering, matched to the previous game by an equi-join on
+    position, and folded back per game.
     """
     sides = rated.select(
         "game_id", "season", "game_date", (F.col("home_score") > F.col("away_score")).alias("home_win"),
@@ -354,8 +357,15 @@ def rest_day_splits(rated: DataFrame) -> DataFrame:
             F.struct(F.col("away_team_id").alias("team_id"), F.lit(False).alias("is_home")),
         )),
     )
-    previous = Window.partitionBy("season", "team_id").orderBy("game_date", "game_id")
-    rested = sides.withColumn("rest_days", F.datediff("game_date", F.lag("game_date").over(previous)))
+    numbered = sequence_within(
+        sides, ["season", "team_id"], [F.col("game_date"), F.col("game_id")], "_pos", hot_rows=hot_rows
+    )
+    previous = numbered.select(
+        "season", "team_id", (F.col("_pos") + 1).alias("_pos"), F.col("game_date").alias("_previous_date")
+    )
+    rested = numbered.join(previous, ["season", "team_id", "_pos"], "left").withColumn(
+        "rest_days", F.datediff("game_date", "_previous_date")
+    )
     per_game = rested.groupBy("season", "game_id").agg(
         F.max("home_win").alias("home_win"),
         F.max(F.when(F.col("is_home"), F.col("rest_days"))).alias("home_rest"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from scoreline.functions.expressions import ratio, round_half_away
-from scoreline.functions.ranking import sequence_number
+from scoreline.functions.ranking import HOT_GROUP_ROWS, sequence_number, sequence_within
 
 
 def player_tournament_scoring(rounds: DataFrame, results: DataFrame) -> DataFrame:
@@ -171,19 +171,35 @@ def best_rounds_top_k(rounds: DataFrame, tournaments: DataFrame, k: int = 10) ->
     )
 
 
-def rolling_scoring_form(rounds: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Each player's mean strokes over the current and up to three preceding rounds."""
+def rolling_scoring_form(
+    rounds: DataFrame, tournaments: DataFrame, window: int = 4, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Each player's mean strokes over the current and up to ``window - 1`` preceding rounds.
+
+    Rounds are numbered within each player by sliced numbering, so a player with
+    a large share of all rounds is spread over many tasks. Each round then feeds
+    its own position and the next ``window - 1``; a grouped count and mean per
+    (player, position) give n and form, and the round itself is the member that
+    sits at that position.
+    """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = rounds.distinct().join(dated, "tournament_id", "inner")
-    last_four = (
-        Window.partitionBy("player_id")
-        .orderBy("end_date", "tournament_id", "round_number", "strokes")
-        .rowsBetween(-3, Window.currentRow)
+    numbered = sequence_within(
+        rows, ["player_id"], [F.col(c) for c in ("end_date", "tournament_id", "round_number", "strokes")], "_pos",
+        hot_rows=hot_rows,
+    )
+    spread = numbered.select(
+        "player_id", "_pos", "strokes", "tournament_id", "round_number", "end_date",
+        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + F.lit(window - 1))).alias("_at"),
     )
-    return rows.select(
-        "player_id", "tournament_id", "round_number", "end_date", "strokes",
-        F.count(F.lit(1)).over(last_four).cast("int").alias("n"),
-        F.avg("strokes").over(last_four).alias("form"),
+    per_position = spread.groupBy("player_id", "_at").agg(
+        F.count(F.lit(1)).cast("int").alias("n"),
+        F.avg("strokes").alias("form"),
+        F.max(F.when(F.col("_at") == F.col("_pos"),
+                     F.struct("tournament_id", "round_number", "end_date", "strokes"))).alias("_row"),
+    )
+    return per_position.where(F.col("_row").isNotNull()).select(
+        "player_id", "_row.tournament_id", "_row.round_number", "_row.end_date", "_row.strokes", "n", "form"
     )
 
 
@@ -229,23 +245,24 @@ def cut_line_by_tournament(rounds: DataFrame) -> DataFrame:
     )
 
 
-def player_form_streaks(rounds: DataFrame, tournaments: DataFrame) -> DataFrame:
+def player_form_streaks(rounds: DataFrame, tournaments: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per player: plausible rounds and the longest run of consecutive rounds under par.
 
     Rounds of dated tournaments are ordered by end_date, tournament_id,
     round_number, strokes and score_to_par. Runs are gaps-and-islands: along a run
     of under-par rounds, a round's position among all rounds minus its position
-    among under-par rounds is constant. The earliest run wins ties; run_start and
-    run_end are the end dates of its first and last round, NULL when there is none.
+    among under-par rounds is constant. Both positions come from sliced numbering
+    within the player, and runs are grouped counts, so no player's rounds meet in
+    one task. The earliest run wins ties; run_start and run_end are the end dates
+    of its first and last round, NULL when there is none.
     """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = plausible_rounds(rounds).join(dated, "tournament_id", "inner")
-    player = Window.partitionBy("player_id")
-    ranked = rows.withColumn("_pos", F.row_number().over(player.orderBy(
-        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")))
-    under = ranked.where(F.col("score_to_par") < 0).withColumn(
-        "_island", F.col("_pos") - F.row_number().over(player.orderBy("_pos"))
-    )
+    ranked = sequence_within(rows, ["player_id"], [F.col(c) for c in (
+        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")], "_pos", hot_rows=hot_rows)
+    under = sequence_within(
+        ranked.where(F.col("score_to_par") < 0), ["player_id"], [F.col("_pos")], "_under_pos", hot_rows=hot_rows
+    ).withColumn("_island", F.col("_pos") - F.col("_under_pos"))
     runs = under.groupBy("player_id", "_island").agg(
         F.count(F.lit(1)).alias("length"),
         F.min("_pos").alias("start_pos"),
@@ -255,7 +272,7 @@ def player_form_streaks(rounds: DataFrame, tournaments: DataFrame) -> DataFrame:
     best = runs.groupBy("player_id").agg(F.max_by(
         F.struct("run_start", "run_end", "length"), F.struct(F.col("length"), -F.col("start_pos"))
     ).alias("best"))
-    counted = ranked.groupBy("player_id").agg(F.count(F.lit(1)).alias("rounds"))
+    counted = rows.groupBy("player_id").agg(F.count(F.lit(1)).alias("rounds"))
     return counted.join(best, "player_id", "left").select(
         "player_id", "rounds",
         F.coalesce(F.col("best.length"), F.lit(0)).cast("bigint").alias("longest_run"),

@@ -36,3 +36,16 @@ CASES = [
 def test_league_job_matches_sql(spark, dataset, name, sql):
     root = data_root(dataset)
     assert_same_rows(getattr(jobs, name)(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_sliced_numbering_gives_same_league_results(spark, dataset):
+    from scoreline.operators import league as ops
+    from scoreline.operators import ratings, staging
+    from scoreline.sources.tables import read_table
+
+    root = data_root(dataset)
+    games = staging.stage_games(read_table(spark, root, "league_games"))
+    con = duck(root)
+    assert_same_rows(ops.longest_win_streaks(games, hot_rows=0), con, jobs.LONGEST_WIN_STREAKS_SQL)
+    assert_same_rows(ops.rest_day_splits(ratings.rated_games(games), hot_rows=0), con, jobs.REST_DAY_SPLITS_SQL)
