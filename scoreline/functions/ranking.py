@@ -90,6 +90,21 @@ def _sliced_within(df: DataFrame, keys: list[str], order: list[Column], name: st
     )
 
 
+def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Key values of the groups holding more than ``hot_rows`` rows, or None when there are none.
+
+    The grouped count is combined map-side, so it shuffles one row per key and
+    map partition. ``hot_rows=0`` marks every group as hot.
+    """
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_rows")).where(
+        F.col("_seq_rows") > hot_rows
+    ).select(*[F.col(k).alias(f"_seq_h_{k}") for k in keys])
+    return None if hot.limit(1).count() == 0 else hot
+
+
+_DETECT = object()
+
+
 def sequence_within(
     df: DataFrame,
     keys: list[str],
@@ -97,25 +112,24 @@ def sequence_within(
     name: str,
     slices: int | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
+    hot: object = _DETECT,
 ) -> DataFrame:
     """Add ``name`` = 1..n within each group of ``keys`` following ``order``.
 
-    A grouped count (combined map-side) finds the groups holding more than
-    ``hot_rows`` rows. The other groups are numbered by an ordinary per-group
-    window; the hot ones, if any, by range slices, so a group with a large share
-    of all rows never sorts in one task. ``hot_rows=0`` numbers every group over
-    slices. ``order`` must be a total order on a group's rows for the numbers to
-    be repeatable. Group keys are matched null-safely, so a NULL key is a group too.
+    Groups holding more than ``hot_rows`` rows (see ``hot_groups``) are numbered
+    over range slices, so a group with a large share of all rows never sorts in
+    one task; the others by an ordinary per-group window. ``hot`` may pass the
+    result of ``hot_groups`` for a superset of ``df``'s rows, so that numbering a
+    filtered copy again costs no second count. ``order`` must be a total order on
+    a group's rows for the numbers to be repeatable. Group keys are matched
+    null-safely, so a NULL key is a group too.
     """
     def plain(rows: DataFrame) -> DataFrame:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
 
-    if hot_rows <= 0:
-        return _sliced_within(df, keys, order, name, slices)
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_rows")).where(
-        F.col("_seq_rows") > hot_rows
-    ).select(*[F.col(k).alias(f"_seq_h_{k}") for k in keys])
-    if hot.limit(1).count() == 0:
+    if hot is _DETECT:
+        hot = hot_groups(df, keys, hot_rows)
+    if hot is None:
         return plain(df)
     match = None
     for k in keys:

@@ -15,7 +15,7 @@ from scoreline.functions.expressions import (
     result_letter,
     round_half_away,
 )
-from scoreline.functions.ranking import HOT_GROUP_ROWS, sequence_within
+from scoreline.functions.ranking import HOT_GROUP_ROWS, hot_groups, sequence_within
 
 TEAM_GAME_COLUMNS = [
     "game_id", "season", "week", "game_date", "team_id", "opponent_id",
@@ -203,9 +203,10 @@ def longest_win_streaks(games: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> Dat
     # Score columns close the order, so rows that share a game id sort the same way every run.
     order = [F.col("game_date"), F.col("week"), F.col("game_id"),
              F.col("points_for").asc_nulls_first(), F.col("points_against").asc_nulls_first()]
-    ranked = sequence_within(sides, ["season", "team_id"], order, "_pos", hot_rows=hot_rows)
+    hot = hot_groups(sides, ["season", "team_id"], hot_rows)
+    ranked = sequence_within(sides, ["season", "team_id"], order, "_pos", hot=hot)
     wins = sequence_within(
-        ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos", hot_rows=hot_rows
+        ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos", hot=hot
     ).withColumn("_island", F.col("_pos") - F.col("_win_pos"))
     runs = wins.groupBy("season", "team_id", "_island").agg(
         F.count(F.lit(1)).alias("length"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from scoreline.functions.expressions import ratio, round_half_away
-from scoreline.functions.ranking import HOT_GROUP_ROWS, sequence_number, sequence_within
+from scoreline.functions.ranking import HOT_GROUP_ROWS, hot_groups, sequence_number, sequence_within
 
 
 def player_tournament_scoring(rounds: DataFrame, results: DataFrame) -> DataFrame:
@@ -258,10 +258,11 @@ def player_form_streaks(rounds: DataFrame, tournaments: DataFrame, hot_rows: int
     """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = plausible_rounds(rounds).join(dated, "tournament_id", "inner")
+    hot = hot_groups(rows, ["player_id"], hot_rows)
     ranked = sequence_within(rows, ["player_id"], [F.col(c) for c in (
-        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")], "_pos", hot_rows=hot_rows)
+        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")], "_pos", hot=hot)
     under = sequence_within(
-        ranked.where(F.col("score_to_par") < 0), ["player_id"], [F.col("_pos")], "_under_pos", hot_rows=hot_rows
+        ranked.where(F.col("score_to_par") < 0), ["player_id"], [F.col("_pos")], "_under_pos", hot=hot
     ).withColumn("_island", F.col("_pos") - F.col("_under_pos"))
     runs = under.groupBy("player_id", "_island").agg(
         F.count(F.lit(1)).alias("length"),
