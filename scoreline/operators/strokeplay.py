@@ -203,6 +203,27 @@ def rolling_scoring_form(
     )
 
 
+def player_course_history(scoring: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Per player and tournament name across seasons: appearances, rounds, scoring and best finish.
+
+    ``scoring`` is the player-tournament grain. Tournaments are reduced to one row
+    per id first (copies collapse), so the join cannot multiply entries; strokes
+    per round are total over total, as in the scoring summary.
+    """
+    events = tournaments.select("tournament_id", "tournament_name", "season").distinct()
+    joined = scoring.join(events, "tournament_id", "inner")
+    return joined.groupBy("player_id", "tournament_name").agg(
+        F.count_distinct("tournament_id").alias("appearances"),
+        F.count_distinct("season").alias("seasons"),
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.sum("rounds_played").alias("rounds"),
+        ratio(F.sum("total_strokes"), F.sum("rounds_played")).alias("strokes_per_round"),
+        F.count_if(F.col("made_cut")).alias("cuts_made"),
+        F.min("finish_position").alias("best_finish"),
+    )
+
+
 def round_difficulty(rounds: DataFrame) -> DataFrame:
     """Per tournament and round number over plausible rounds: scoring relative to par.
 

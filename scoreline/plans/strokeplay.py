@@ -147,6 +147,11 @@ def tied_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered under their raw names.
 
+def player_course_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and event name across seasons: appearances, rounds, scoring and best finish."""
+    return strokeplay.player_course_history(_scoring(spark, root), _tournaments(spark, root))
+
+
 def round_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Scoring relative to par per tournament and round number, ranked hardest first."""
     return strokeplay.round_difficulty(_rounds(spark, root))
@@ -405,3 +410,12 @@ PLAYER_FORM_STREAKS_SQL = "WITH r AS (" + _PLAUSIBLE + """
 SELECT c.player_id, c.rounds, coalesce(b.length, 0) AS longest_run, b.run_start, b.run_end
 FROM (SELECT player_id, count(*) AS rounds FROM j GROUP BY player_id) c
 LEFT JOIN best b ON b.player_id = c.player_id"""
+
+PLAYER_COURSE_HISTORY_SQL = "WITH " + _SCORING + """
+SELECT s.player_id, t.tournament_name, count(DISTINCT s.tournament_id) AS appearances,
+       count(DISTINCT t.season) AS seasons, min(t.season) AS first_season, max(t.season) AS last_season,
+       sum(rounds_played) AS rounds, sum(total_strokes)::DOUBLE / sum(rounds_played) AS strokes_per_round,
+       count(*) FILTER (WHERE made_cut) AS cuts_made, min(finish_position) AS best_finish
+FROM scoring s JOIN (SELECT DISTINCT tournament_id, tournament_name, season FROM golf_tournaments) t
+  ON t.tournament_id = s.tournament_id
+GROUP BY s.player_id, t.tournament_name"""

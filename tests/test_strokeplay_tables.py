@@ -31,6 +31,7 @@ CASES = [
     ("round_difficulty", jobs.ROUND_DIFFICULTY_SQL),
     ("cut_line_by_tournament", jobs.CUT_LINE_BY_TOURNAMENT_SQL),
     ("player_form_streaks", jobs.PLAYER_FORM_STREAKS_SQL),
+    ("player_course_history", jobs.PLAYER_COURSE_HISTORY_SQL),
 ]
 
 
