@@ -119,8 +119,10 @@ def sequence_within(
     Groups holding more than ``hot_rows`` rows (see ``hot_groups``) are numbered
     over range slices, so a group with a large share of all rows never sorts in
     one task; the others by an ordinary per-group window. ``hot`` may pass the
-    result of ``hot_groups`` for a superset of ``df``'s rows, so that numbering a
-    filtered copy again costs no second count. ``order`` must be a total order on
+    result of ``hot_groups`` over any input whose group sizes bound ``df``'s (a
+    raw table before deduplication, or a superset of the rows), so the count need
+    not recompute ``df``; any group may take the sliced path, so a loose bound
+    costs time, never correctness. ``order`` must be a total order on
     a group's rows for the numbers to be repeatable. Group keys are matched
     null-safely, so a NULL key is a group too.
     """

@@ -203,7 +203,11 @@ def longest_win_streaks(games: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> Dat
     # Score columns close the order, so rows that share a game id sort the same way every run.
     order = [F.col("game_date"), F.col("week"), F.col("game_id"),
              F.col("points_for").asc_nulls_first(), F.col("points_against").asc_nulls_first()]
-    hot = hot_groups(sides, ["season", "team_id"], hot_rows)
+    # A team's raw game rows bound its distinct sides, so hot (season, team) groups are
+    # counted from three pruned columns instead of recomputing the distinct.
+    hot = hot_groups(games.select("season", F.inline(F.array(
+        F.struct(F.col("home_team_id").alias("team_id")), F.struct(F.col("away_team_id").alias("team_id"))
+    ))), ["season", "team_id"], hot_rows)
     ranked = sequence_within(sides, ["season", "team_id"], order, "_pos", hot=hot)
     wins = sequence_within(
         ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos", hot=hot

@@ -184,9 +184,11 @@ def rolling_scoring_form(
     """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = rounds.distinct().join(dated, "tournament_id", "inner")
+    # A player's raw round rows bound its distinct dated rounds, so hot players are
+    # found from one pruned column instead of recomputing the distinct join.
     numbered = sequence_within(
         rows, ["player_id"], [F.col(c) for c in ("end_date", "tournament_id", "round_number", "strokes")], "_pos",
-        hot_rows=hot_rows,
+        hot=hot_groups(rounds.select("player_id"), ["player_id"], hot_rows),
     )
     spread = numbered.select(
         "player_id", "_pos", "strokes", "tournament_id", "round_number", "end_date",
@@ -279,7 +281,8 @@ def player_form_streaks(rounds: DataFrame, tournaments: DataFrame, hot_rows: int
     """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = plausible_rounds(rounds).join(dated, "tournament_id", "inner")
-    hot = hot_groups(rows, ["player_id"], hot_rows)
+    # A player's raw round rows bound its plausible dated rounds (see rolling_scoring_form).
+    hot = hot_groups(rounds.select("player_id"), ["player_id"], hot_rows)
     ranked = sequence_within(rows, ["player_id"], [F.col(c) for c in (
         "end_date", "tournament_id", "round_number", "strokes", "score_to_par")], "_pos", hot=hot)
     under = sequence_within(
