@@ -4,7 +4,7 @@ The games stream keeps, per game id, the final report of the latest fetch in
 Spark's keyed state store (a streaming ``max_by``), so a document that lands
 late still wins or loses by its fetch time, and a later non-final report never
 removes a final game. Each micro-batch upserts the changed games into a
-versioned games table; the standings stream then rewrites the standings table in
+versioned games table bucketed by game id, rewriting only the buckets it touches; the standings stream then rewrites the standings table in
 complete form from the current games and teams.
 """
 
@@ -35,13 +35,16 @@ def newest_team_updates(docs: DataFrame) -> DataFrame:
     return history.merge_teams(None, updates)
 
 
-def upsert_games(games: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    previous = games.latest(before=batch_id)
-    merged = batch if previous is None else previous.join(
+def upsert_games(games: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Replace the batch's games in the buckets they hash to; other buckets keep their snapshots."""
+    touched = [r[0] for r in batch.select(games.bucket_of(F.col("game_id"))).distinct().collect()]
+    if not touched:
+        return
+    previous = games.latest(before=batch_id, buckets=touched)
+    merged = batch if previous is None else previous.select(*batch.columns).join(
         batch.select("game_id"), "game_id", "left_anti"
     ).unionByName(batch)
-    games.commit(merged, batch_id)
-    return games.latest()
+    games.commit(merged, batch_id, touched)
 
 
 def merge_team_batch(teams: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -56,7 +59,7 @@ def _base(spark: SparkSession, out: str | None, name: str, root: str) -> str:
 
 def run_final_games_upsert(spark: SparkSession, folder: str, out: str, pattern: str | None = None) -> DataFrame:
     """Run the games stream over every available document; return the games table."""
-    games = VersionedTable(spark, f"{out}/games")
+    games = VersionedTable(spark, f"{out}/games", bucket_key="game_id")
     stream = latest_final_games(document_stream(spark, folder, "scoreboard", pattern))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: upsert_games(games, batch, batch_id)
@@ -83,7 +86,7 @@ def run_standings(spark: SparkSession, folder: str, out: str, patterns: tuple[st
                   standings_folder: str | None = None) -> DataFrame:
     """Run the teams stream, then the games stream, rewriting the standings after every batch."""
     teams = VersionedTable(spark, f"{out}/teams")
-    games = VersionedTable(spark, f"{out}/games")
+    games = VersionedTable(spark, f"{out}/games", bucket_key="game_id")
     standings_path = f"{out}/standings"
 
     def on_teams(batch, batch_id):

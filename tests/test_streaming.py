@@ -58,3 +58,30 @@ def test_leaderboard_refetch_replaces_rounds(spark, scratch):
     _land(spark, docs.where(docs.fetched_at >= cut), landing, "wave2")
     final = leaderboard.run_leaderboard_rounds(spark, landing, out)
     assert_same_rows(final, duck(root), leaderboard.STREAM_LEADERBOARD_ROUNDS_SQL)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from scoreline.operators import ingest
+    from scoreline.streaming.versioned import VersionedTable
+
+    root = data_root("sf0.01")
+    landing = os.path.join(scratch, "landing-buckets")
+    out = os.path.join(scratch, "buckets")
+    docs = read_table(spark, root, "scoreboard_docs")
+    last = docs.orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc()).select("doc_id").first()[0]
+    _land(spark, docs.where(docs.doc_id != last), landing, "wave1")
+    scoreboard.run_final_games_upsert(spark, landing, out)
+    _land(spark, docs.where(docs.doc_id == last), landing, "wave2")
+    final = scoreboard.run_final_games_upsert(spark, landing, out)
+    assert_same_rows(final, duck(root), scoreboard.STREAM_FINAL_GAMES_UPSERT_SQL)
+
+    games = VersionedTable(spark, os.path.join(out, "games"), bucket_key="game_id")
+    late = ingest.final_game_candidates(docs.where(docs.doc_id == last))
+    want = {r[0] for r in late.select(games.bucket_of(F.col("game_id"))).distinct().collect()}
+    log = spark.read.parquet(games.log_path)
+    newest_batch = log.agg(F.max("batch_id")).first()[0]
+    written = {r.bucket for r in log.where(F.col("batch_id") == newest_batch).collect()}
+    assert written == want
+    assert len(written) < games.buckets
