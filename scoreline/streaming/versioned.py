@@ -71,9 +71,9 @@ class VersionedTable:
             entries = [(batch_id, path)]
             schema = "batch_id long, path string"
         else:
-            df.withColumn("_bucket", self.bucket_of(F.col(self.bucket_key))).write.mode("overwrite").partitionBy(
-                "_bucket"
-            ).parquet(path)
+            # One task per bucket writes it, so a bucket is one file rather than one per input partition.
+            tagged = df.withColumn("_bucket", self.bucket_of(F.col(self.bucket_key)))
+            tagged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
             entries = [(batch_id, b, f"{path}/_bucket={b}") for b in sorted(set(buckets or []))]
             schema = "batch_id long, bucket int, path string"
             # A bucket the batch touched whose rows all went away still needs an (empty) snapshot.
