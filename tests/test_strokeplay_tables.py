@@ -76,8 +76,9 @@ def test_namesake_key_rules(spark):
     assert got == {"ana lopez": [1, 2], "josé ruiz": [3, 4]}
 
 
+@pytest.mark.parametrize("hot_rows", [0, 12], ids=["all-sliced", "mixed"])
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
-def test_sliced_numbering_gives_same_strokeplay_results(spark, dataset):
+def test_sliced_numbering_gives_same_strokeplay_results(spark, dataset, hot_rows):
     from scoreline.operators import staging
     from scoreline.operators import strokeplay as ops
     from scoreline.sources.tables import read_table
@@ -86,5 +87,7 @@ def test_sliced_numbering_gives_same_strokeplay_results(spark, dataset):
     rounds = staging.stage_rounds(read_table(spark, root, "golf_round_scores")).drop("round_par")
     tournaments = staging.stage_tournaments(read_table(spark, root, "golf_tournaments"))
     con = duck(root)
-    assert_same_rows(ops.rolling_scoring_form(rounds, tournaments, hot_rows=0), con, jobs.ROLLING_SCORING_FORM_SQL)
-    assert_same_rows(ops.player_form_streaks(rounds, tournaments, hot_rows=0), con, jobs.PLAYER_FORM_STREAKS_SQL)
+    assert_same_rows(ops.rolling_scoring_form(rounds, tournaments, hot_rows=hot_rows), con,
+                     jobs.ROLLING_SCORING_FORM_SQL)
+    assert_same_rows(ops.player_form_streaks(rounds, tournaments, hot_rows=hot_rows), con,
+                     jobs.PLAYER_FORM_STREAKS_SQL)
