@@ -94,12 +94,17 @@ def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = HOT_GROUP_ROWS) -
     """Key values of the groups holding more than ``hot_rows`` rows, or None when there are none.
 
     The grouped count is combined map-side, so it shuffles one row per key and
-    map partition. ``hot_rows=0`` marks every group as hot.
+    map partition. ``hot_rows=0`` marks every group as hot. When some group is
+    hot, the key table (at most rows / ``hot_rows`` keys) is checkpointed, so the
+    joins that split the rows do not recount.
     """
     hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_rows")).where(
         F.col("_seq_rows") > hot_rows
     ).select(*[F.col(k).alias(f"_seq_h_{k}") for k in keys])
-    return None if hot.limit(1).count() == 0 else hot
+    if hot.limit(1).count() == 0:
+        return None
+    checkpoint_dir(df.sparkSession)
+    return hot.checkpoint(eager=True)
 
 
 _DETECT = object()
@@ -122,9 +127,9 @@ def sequence_within(
     result of ``hot_groups`` over any input whose group sizes bound ``df``'s (a
     raw table before deduplication, or a superset of the rows), so the count need
     not recompute ``df``; any group may take the sliced path, so a loose bound
-    costs time, never correctness. ``order`` must be a total order on
-    a group's rows for the numbers to be repeatable. Group keys are matched
-    null-safely, so a NULL key is a group too.
+    costs time, never correctness. ``order`` must be a total order on a group's
+    rows for the numbers to be repeatable. Group keys are matched null-safely,
+    so a NULL key is a group too.
     """
     def plain(rows: DataFrame) -> DataFrame:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
