@@ -95,7 +95,7 @@ epl
 edl
 2 eclipse eclipse distribution licen[cs]e(?: v ?1 0)?
 cddl
-1 cddl subject to the terms of the common development and distribution licen[cs]e
+1 development subject to the terms of the common development and distribution licen[cs]e
 2 spdx spdx license identifier cddl 1 [01]
 2 cddl|cddl1 cddl ?(?:version |v )?1 [01]
 3 development common development and distribution licen[cs]e
