@@ -103,7 +103,7 @@ cpl
 2 common common public licen[cs]e (?:version |v )?1 0
 3 common common public licen[cs]e
 eupl
-1 european licensed under the eupl
+1 eupl licensed under the eupl
 2 european european union public licen[cs]e (?:version |v ?)?1 [012]
 2 spdx spdx license identifier eupl 1 [012]
 2 eupl|eupl0|eupl1|eupl2|euplv0|euplv1|euplv2 eupl ?v?1 [012]
