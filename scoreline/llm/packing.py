@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,31 +32,53 @@ CAPACITY = 2048
 GROUPS = 1000
 LONG_SHARE = 3  # pieces over 1/3 of the capacity are grouped and configured
 END_OF_TEXT = b"\0\0\0\0"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PIECE = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 
 class WordEncoder:
-    """Token ids of whole texts for vocabularies that never join tokens across white space.
+    """Token ids of whole texts for byte-level vocabularies that never join tokens across white space.
 
     Each word is encoded once and remembered as packed 32-bit ids, up to
-    ``CACHED_WORDS`` words at a time.
+    ``CACHED_WORDS`` words at a time. Full stops and commas after a word, and capital
+    A-Z, make no difference to the rest of it, so those forms share the work.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        """Ids of a word not seen before."""
+        low = word.lower()
+        core = low.rstrip(b".,")
+        if core != word and core:
+            if (ids := self.known.get(core)) is None:
+                ids = self.known[core] = self._word(core)
+            end = low[len(core) :]
+            if not end:
+                return ids
+            if core.decode()[-1].lower().isalpha():
+                if (mark := self.known.get(end)) is None:
+                    mark = self.known[end] = self._whole(end.decode())
+                return ids + mark
+            return self._whole(word.decode())
+        text = word.decode()
+        if text.isascii() and text.isalpha():  # one token run, spelt the same in the vocabulary
+            return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+        return self._whole(text)
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.encode().split()
-            missing = list({w for w in words if w not in self.known})
-            if missing:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    missing = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(missing, found))
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            for word in set(words).difference(self.known):
+                self.known[word] = self._word(word)
             yield b"".join(map(self.known.__getitem__, words))
 
 
