@@ -17,6 +17,7 @@ pieces independently of the others.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,9 @@ from scoreline.session import checkpoint_dir
 
 SPACE = "▁"
 CHUNK = 1 << 16
-CACHED_WORDS, CACHED_PAIRS = 600_000, 1_000_000
+CACHED_WORDS, CACHED_PAIRS = 600_000, 600_000
+PIECE, BEGINNING = 1, 2
+LONE = PIECE  # a character outside the vocabulary stands for itself
 NEVER = float("inf")
 State = tuple[str, int]  # a piece, and how many of its characters lie beyond the cut
 START: State = ("", 0)
@@ -49,9 +52,16 @@ class Vocabulary:
         self.octets = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.texts.update((i, bytes([b])) for b, i in enumerate(self.octets))
+        self.touching = {pair for p in self.ids for pair in zip(p, p[1:])}  # no piece reaches across any other pair
         self.longest = max(map(len, self.ids), default=1)
-        self.beginnings = {p[:i] for p in self.ids for i in range(1, len(p))}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.kinds = dict.fromkeys((p[:i] for p in self.ids for i in range(1, len(p))), BEGINNING)
+        for p in self.ids:
+            self.kinds[p] = self.kinds.get(p, 0) | PIECE
+        for p in self.kinds:
+            if len(p) == 1:
+                self.kinds[p] |= PIECE
+        self.pairs: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.count = 0
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -70,29 +80,30 @@ class Vocabulary:
 
     def apart(self, left: str, right: str) -> bool:
         """Weight 0 of a pair of neighbours: whether merging would leave them as they are."""
-        if len(self.pairs) > CACHED_PAIRS:
-            self.pairs.clear()
-        found = self.pairs[left, right] = left + right not in self.ids and self.merged(left + right) == [left, right]
+        found = not left or left + right not in self.ids and self.merged(left + right) == [left, right]
+        if self.count < CACHED_PAIRS:
+            self.count += 1
+            self.pairs[left][right] = found
         return found
 
     def paths(self, text: str, state: State, stop: int) -> dict[int, str]:
         """The piece that ends at each place, for pieces that begin before ``stop`` and follow ``state``."""
         piece, start = state
         ends = {start: piece}
-        size, ids, beginnings, known = len(text), self.ids, self.beginnings, self.pairs
+        size, kinds, pairs = len(text), self.kinds, self.pairs
         for at in range(start, stop):
             if (before := ends.get(at)) is None:
                 continue
+            apart = pairs[before]
             for end in range(at + 1, size + 1):
                 part = text[at:end]
-                if end not in ends and (part in ids or end == at + 1):
-                    if before:
-                        if (apart := known.get((before, part))) is None:
-                            apart = self.apart(before, part)
-                        if not apart:
-                            continue
-                    ends[end] = part
-                if part not in beginnings:
+                kind = kinds.get(part, LONE if end == at + 1 else 0)
+                if kind & PIECE and end not in ends:  # only one piece can end there
+                    if (allowed := apart.get(part)) is None:
+                        allowed = self.apart(before, part)
+                    if allowed:
+                        ends[end] = part
+                if not kind & BEGINNING:
                     break
         return ends
 
@@ -125,8 +136,14 @@ class Vocabulary:
     def encode_words(self, words: list[str]) -> bytes:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        for w in set(words).difference(self.known):
-            self.known[w] = self.pack(self.path(w, START, len(w)))
+        for word in set(words).difference(self.known):
+            cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.touching]
+            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+            for part in parts:
+                if part not in self.known:
+                    self.known[part] = self.pack(self.path(part, START, len(part)))
+            if cuts:
+                self.known[word] = b"".join(map(self.known.__getitem__, parts))
         return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: np.ndarray) -> str:
