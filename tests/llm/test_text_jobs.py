@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from scoreline.llm import (
     chain, language, license_rules, licenses, lines, neighbours, packing, pieces, quality, simhash, substring, toxicity)
-from tests.conftest import data_root
+from conftest import data_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, text_hash string, n_words int"
 RNG = random.Random(11)
