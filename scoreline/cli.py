@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
-    report = warehouse.refresh_warehouse(spark, args.root, args.out, args.target, extract=args.extract)
+    report = warehouse.refresh_warehouse(spark, args.root, args.out, args.target, extract=args.extract, strict=False)
     rows = report.orderBy("domain", "model", "check_name").collect()
     for r in rows:
         print(f"{r.domain:<11} {r.model:<28} {r.check_name:<45} {r.violations:>10} {'PASS' if r.passed else 'FAIL'}")

@@ -63,13 +63,20 @@ def _slice_rows(df: DataFrame, order: list[Column], slices: int | None) -> DataF
     )
 
 
-# Groups above this many rows are numbered over slices; smaller ones by a plain
-# per-group window, whose single task then sorts at most this many rows.
-HOT_GROUP_ROWS = 2_000_000
-
+def sequence_within(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    name: str,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1..n within each group of ``keys`` following ``order``.
 
-def _sliced_within(df: DataFrame, keys: list[str], order: list[Column], name: str, slices: int | None) -> DataFrame:
-    """Number rows within groups over range slices, so one group may span many tasks."""
+    Rows are numbered over range slices, so a group with a large share of all rows
+    never sorts in one task. ``order`` must be a total order on a group's rows for
+    the numbers to be repeatable. Group keys are matched null-safely, so a NULL key
+    is a group too.
+    """
     sliced = _slice_rows(df, [*[F.col(k) for k in keys], *order], slices)
     runs = sliced.groupBy("_seq_slice", *keys).agg(
         F.min("_seq_pos").alias("_seq_first"), F.count(F.lit(1)).alias("_seq_n")
@@ -88,60 +95,3 @@ def _sliced_within(df: DataFrame, keys: list[str], order: list[Column], name: st
         .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") - F.col("_seq_first") + F.lit(1))
         .drop("_seq_slice", "_seq_pos", "_seq_first", "_seq_offset", "_seq_o_slice", *[f"_seq_o_{k}" for k in keys])
     )
-
-
-def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
-    """Key values of the groups holding more than ``hot_rows`` rows, or None when there are none.
-
-    The grouped count is combined map-side, so it shuffles one row per key and
-    map partition. ``hot_rows=0`` marks every group as hot. When some group is
-    hot, the key table (at most rows / ``hot_rows`` keys) is checkpointed, so the
-    joins that split the rows do not recount.
-    """
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_rows")).where(
-        F.col("_seq_rows") > hot_rows
-    ).select(*[F.col(k).alias(f"_seq_h_{k}") for k in keys])
-    if hot.limit(1).count() == 0:
-        return None
-    checkpoint_dir(df.sparkSession)
-    return hot.checkpoint(eager=True)
-
-
-_DETECT = object()
-
-
-def sequence_within(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    name: str,
-    slices: int | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-    hot: object = _DETECT,
-) -> DataFrame:
-    """Add ``name`` = 1..n within each group of ``keys`` following ``order``.
-
-    Groups holding more than ``hot_rows`` rows (see ``hot_groups``) are numbered
-    over range slices, so a group with a large share of all rows never sorts in
-    one task; the others by an ordinary per-group window. ``hot`` may pass the
-    result of ``hot_groups`` over any input whose group sizes bound ``df``'s (a
-    raw table before deduplication, or a superset of the rows), so the count need
-    not recompute ``df``; any group may take the sliced path, so a loose bound
-    costs time, never correctness. ``order`` must be a total order on a group's
-    rows for the numbers to be repeatable. Group keys are matched null-safely,
-    so a NULL key is a group too.
-    """
-    def plain(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
-
-    if hot is _DETECT:
-        hot = hot_groups(df, keys, hot_rows)
-    if hot is None:
-        return plain(df)
-    match = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_seq_h_{k}"))
-        match = c if match is None else match & c
-    cold_rows = df.join(hot, match, "left_anti")
-    hot_rows_df = df.join(hot, match, "left_semi")
-    return plain(cold_rows).unionByName(_sliced_within(hot_rows_df, keys, order, name, slices))

@@ -15,7 +15,7 @@ from scoreline.functions.expressions import (
     result_letter,
     round_half_away,
 )
-from scoreline.functions.ranking import HOT_GROUP_ROWS, hot_groups, sequence_within
+from scoreline.functions.ranking import sequence_within
 
 TEAM_GAME_COLUMNS = [
     "game_id", "season", "week", "game_date", "team_id", "opponent_id",
@@ -190,7 +190,7 @@ def head_to_head_records(team_games: DataFrame) -> DataFrame:
     )
 
 
-def longest_win_streaks(games: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def longest_win_streaks(games: DataFrame) -> DataFrame:
     """Per (season, team), the longest run of consecutive wins over distinct game rows.
 
     Runs are found as gaps-and-islands: within a team's season, the difference
@@ -203,14 +203,9 @@ def longest_win_streaks(games: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> Dat
     # Score columns close the order, so rows that share a game id sort the same way every run.
     order = [F.col("game_date"), F.col("week"), F.col("game_id"),
              F.col("points_for").asc_nulls_first(), F.col("points_against").asc_nulls_first()]
-    # A team's raw game rows bound its distinct sides, so hot (season, team) groups are
-    # counted from three pruned columns instead of recomputing the distinct.
-    hot = hot_groups(games.select("season", F.inline(F.array(
-        F.struct(F.col("home_team_id").alias("team_id")), F.struct(F.col("away_team_id").alias("team_id"))
-    ))), ["season", "team_id"], hot_rows)
-    ranked = sequence_within(sides, ["season", "team_id"], order, "_pos", hot=hot)
+    ranked = sequence_within(sides, ["season", "team_id"], order, "_pos")
     wins = sequence_within(
-        ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos", hot=hot
+        ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos"
     ).withColumn("_island", F.col("_pos") - F.col("_win_pos"))
     runs = wins.groupBy("season", "team_id", "_island").agg(
         F.count(F.lit(1)).alias("length"),
@@ -345,7 +340,7 @@ def rank_tie_groups(ranked: DataFrame) -> DataFrame:
     )
 
 
-def rest_day_splits(rated: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def rest_day_splits(rated: DataFrame) -> DataFrame:
     """Per season: games and home-win rate by which side had more rest since its previous game.
 
     ``rated`` is one row per game (see ``ratings.rated_games``). Rest is the days
@@ -363,7 +358,7 @@ def rest_day_splits(rated: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFra
         )),
     )
     numbered = sequence_within(
-        sides, ["season", "team_id"], [F.col("game_date"), F.col("game_id")], "_pos", hot_rows=hot_rows
+        sides, ["season", "team_id"], [F.col("game_date"), F.col("game_id")], "_pos"
     )
     previous = numbered.select(
         "season", "team_id", (F.col("_pos") + 1).alias("_pos"), F.col("game_date").alias("_previous_date")

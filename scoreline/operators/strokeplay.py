@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from scoreline.functions.expressions import ratio, round_half_away
-from scoreline.functions.ranking import HOT_GROUP_ROWS, hot_groups, sequence_number, sequence_within
+from scoreline.functions.ranking import sequence_number, sequence_within
 
 
 def player_tournament_scoring(rounds: DataFrame, results: DataFrame) -> DataFrame:
@@ -127,18 +127,21 @@ def player_season_scoring(scoring: DataFrame, tournaments: DataFrame) -> DataFra
     )
 
 
-def tournament_cut_summary(scoring: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Per tournament: field size, four-round entries, scoring average, best and worst round."""
-    per = scoring.groupBy("tournament_id").agg(
-        F.count_distinct("player_id").alias("entries"),
-        F.count_if(F.col("made_cut")).alias("made_cut"),
-        F.sum("rounds_played").alias("rounds"),
-        F.sum("total_strokes").alias("_strokes"),
-    )
-    extremes = rounds.groupBy("tournament_id").agg(
-        F.min("strokes").alias("best_round"), F.max("strokes").alias("worst_round")
-    )
-    return per.join(extremes, "tournament_id", "inner").select(
+def tournament_cut_summary(rounds: DataFrame) -> DataFrame:
+    """Per tournament: field size, four-round entries, scoring average, best and worst round.
+
+    Rounds are counted per entry first, so an entry counts once however many result
+    rows it has elsewhere.
+    """
+    entries = rounds.groupBy("tournament_id", "player_id").agg(
+        F.count(F.lit(1)).alias("_rounds"), F.sum("strokes").alias("_strokes"),
+        F.min("strokes").alias("_best"), F.max("strokes").alias("_worst"),
+    )
+    return entries.groupBy("tournament_id").agg(
+        F.count("player_id").alias("entries"), F.count_if(F.col("_rounds") == 4).alias("made_cut"),
+        F.sum("_rounds").alias("rounds"), F.sum("_strokes").alias("_strokes"),
+        F.min("_best").alias("best_round"), F.max("_worst").alias("worst_round"),
+    ).select(
         "tournament_id", "entries", "made_cut", "rounds",
         ratio(F.col("_strokes"), F.col("rounds")).alias("scoring_average"),
         "best_round", "worst_round",
@@ -171,9 +174,7 @@ def best_rounds_top_k(rounds: DataFrame, tournaments: DataFrame, k: int = 10) ->
     )
 
 
-def rolling_scoring_form(
-    rounds: DataFrame, tournaments: DataFrame, window: int = 4, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def rolling_scoring_form(rounds: DataFrame, tournaments: DataFrame, window: int = 4) -> DataFrame:
     """Each player's mean strokes over the current and up to ``window - 1`` preceding rounds.
 
     Rounds are numbered within each player by sliced numbering, so a player with
@@ -184,11 +185,8 @@ def rolling_scoring_form(
     """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = rounds.distinct().join(dated, "tournament_id", "inner")
-    # A player's raw round rows bound its distinct dated rounds, so hot players are
-    # found from one pruned column instead of recomputing the distinct join.
     numbered = sequence_within(
         rows, ["player_id"], [F.col(c) for c in ("end_date", "tournament_id", "round_number", "strokes")], "_pos",
-        hot=hot_groups(rounds.select("player_id"), ["player_id"], hot_rows),
     )
     spread = numbered.select(
         "player_id", "_pos", "strokes", "tournament_id", "round_number", "end_date",
@@ -268,7 +266,7 @@ def cut_line_by_tournament(rounds: DataFrame) -> DataFrame:
     )
 
 
-def player_form_streaks(rounds: DataFrame, tournaments: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def player_form_streaks(rounds: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Per player: plausible rounds and the longest run of consecutive rounds under par.
 
     Rounds of dated tournaments are ordered by end_date, tournament_id,
@@ -281,12 +279,10 @@ def player_form_streaks(rounds: DataFrame, tournaments: DataFrame, hot_rows: int
     """
     dated = tournaments.where(F.col("end_date").isNotNull()).select("tournament_id", "end_date").distinct()
     rows = plausible_rounds(rounds).join(dated, "tournament_id", "inner")
-    # A player's raw round rows bound its plausible dated rounds (see rolling_scoring_form).
-    hot = hot_groups(rounds.select("player_id"), ["player_id"], hot_rows)
     ranked = sequence_within(rows, ["player_id"], [F.col(c) for c in (
-        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")], "_pos", hot=hot)
+        "end_date", "tournament_id", "round_number", "strokes", "score_to_par")], "_pos")
     under = sequence_within(
-        ranked.where(F.col("score_to_par") < 0), ["player_id"], [F.col("_pos")], "_under_pos", hot=hot
+        ranked.where(F.col("score_to_par") < 0), ["player_id"], [F.col("_pos")], "_under_pos"
     ).withColumn("_island", F.col("_pos") - F.col("_under_pos"))
     runs = under.groupBy("player_id", "_island").agg(
         F.count(F.lit(1)).alias("length"),

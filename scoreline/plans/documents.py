@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scoreline.operators import history, ingest, staging, strokeplay
 from scoreline.session import checkpoint_dir
 from scoreline.sources.tables import read_table
+from scoreline.streaming.versioned import default_base
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -22,7 +23,7 @@ def team_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_team_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge all standings entries into the team table at ``out`` (created if missing)."""
-    path = _out(spark, out, "merged/dim_teams")
+    path = out or default_base(spark, "dim_teams", root)
     try:
         existing = spark.read.parquet(path)
     except AnalysisException:

@@ -95,7 +95,7 @@ def player_season_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def tournament_cut_summary(spark: SparkSession, root: str) -> DataFrame:
     """Field size, four-round entries and scoring extremes per tournament."""
-    return strokeplay.tournament_cut_summary(_scoring(spark, root), _rounds(spark, root))
+    return strokeplay.tournament_cut_summary(_rounds(spark, root))
 
 
 def best_rounds_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -223,15 +223,14 @@ FROM scoring s JOIN (SELECT DISTINCT tournament_id, season FROM golf_tournaments
   ON t.tournament_id = s.tournament_id
 GROUP BY s.player_id, t.season"""
 
-TOURNAMENT_CUT_SUMMARY_SQL = "WITH " + _SCORING + """
-SELECT s.tournament_id, count(DISTINCT player_id) AS entries, count(*) FILTER (WHERE made_cut) AS made_cut,
-       sum(rounds_played) AS rounds, sum(total_strokes)::DOUBLE / sum(rounds_played) AS scoring_average,
-       x.best_round, x.worst_round
-FROM scoring s JOIN (
-    SELECT tournament_id, min(strokes) AS best_round, max(strokes) AS worst_round
-    FROM golf_round_scores GROUP BY tournament_id
-) x ON x.tournament_id = s.tournament_id
-GROUP BY s.tournament_id, x.best_round, x.worst_round"""
+TOURNAMENT_CUT_SUMMARY_SQL = """
+SELECT r.tournament_id, count(DISTINCT r.player_id) AS entries,
+       (SELECT count(*) FROM (
+            SELECT player_id FROM golf_round_scores c WHERE c.tournament_id = r.tournament_id
+            GROUP BY player_id HAVING count(*) = 4)) AS made_cut,
+       count(*) AS rounds, sum(r.strokes)::DOUBLE / count(*) AS scoring_average,
+       min(r.strokes) AS best_round, max(r.strokes) AS worst_round
+FROM golf_round_scores r GROUP BY r.tournament_id"""
 
 BEST_ROUNDS_TOP_K_SQL = """
 WITH r AS (

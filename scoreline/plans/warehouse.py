@@ -9,6 +9,7 @@ untouched and says so in its result.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +26,9 @@ from scoreline.sources import files
 from scoreline.sources.tables import read_table, table_path
 
 
+log = logging.getLogger(__name__)
+
+
 class CheckFailure(RuntimeError):
     """A build's checks failed, so nothing was published."""
 
@@ -58,6 +62,8 @@ def _finish(spark: SparkSession, domain: str, base: str, target: str, candidates
     failed = report.where(~F.col("passed")).limit(1).count() > 0
     if not failed:
         files.publish(spark, candidates, base.rsplit("/", 1)[0], target)
+    else:
+        log.warning("checks of the %s build failed; the marts under %s stay as they were", domain, base)
     return BuildResult(domain, candidates, report, not failed)
 
 
@@ -143,11 +149,11 @@ def publish_marts(spark: SparkSession, root: str, out: str | None = None, target
 
 
 def refresh_warehouse(spark: SparkSession, root: str, out: str | None = None, target: str = "dev",
-                      extract: bool = False, strict: bool = False) -> DataFrame:
+                      extract: bool = False, strict: bool = True) -> DataFrame:
     """Optionally extract raw tables from landed documents, then build, check and publish both domains.
 
-    Returns the combined check report with a ``published`` flag per domain. With
-    ``strict`` a failed check raises ``CheckFailure`` after the report is written.
+    Returns the combined check report with a ``published`` flag per domain. A failed
+    check raises ``CheckFailure`` after the report is written, unless ``strict`` is off.
     """
     base = _out(spark, out)
     raw_names = ("league_teams", "league_games", "golf_tournaments", "golf_players", "golf_results",
@@ -177,6 +183,11 @@ def refresh_warehouse(spark: SparkSession, root: str, out: str | None = None, ta
     return report.select("domain", "model", "check_name", "violations", "passed", "published")
 
 
+def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse from landed documents and return the check report, whatever it says."""
+    return refresh_warehouse(spark, root, extract=True, strict=False)
+
+
 def write_raw_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the raw teams table as a CSV folder and return it as read back."""
     path = _out(spark, out) + "/csv/league_teams"

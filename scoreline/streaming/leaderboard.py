@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline import schemas
 from scoreline.operators import ingest
-from scoreline.sources.streams import document_stream
+from scoreline.sources.streams import document_stream, table_stream
 from scoreline.streaming.versioned import VersionedTable, default_base, run_available
 
 REQUEST = ["season", "expected_name"]
@@ -42,21 +43,23 @@ def replace_requests(table: VersionedTable, batch: DataFrame, batch_id: int) ->
     table.commit(merged, batch_id)
 
 
-def run_leaderboard_rounds(spark: SparkSession, folder: str, out: str, pattern: str | None = None) -> DataFrame:
+def run_leaderboard_rounds(spark: SparkSession, folder: str, out: str, documents: DataFrame | None = None) -> DataFrame:
     table = VersionedTable(spark, f"{out}/rounds")
-    stream = latest_documents(document_stream(spark, folder, "leaderboard", pattern))
+    stream = latest_documents(documents or document_stream(spark, folder, "leaderboard"))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: replace_requests(table, batch, batch_id)
     )
     run_available(writer, f"{out}/_checkpoints/rounds")
     latest = table.latest()
-    return latest.select(*ROUND_COLUMNS) if latest is not None else None
+    if latest is None:  # no document yet: the columns without rows
+        return request_rounds(spark.createDataFrame([], schemas.DOCUMENT_TABLES["leaderboard_docs"]))
+    return latest.select(*ROUND_COLUMNS)
 
 
 def stream_leaderboard_rounds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cleaned rounds per tournament request from the leaderboard documents under ``root``."""
     base = (out or default_base(spark, "leaderboard_rounds", root)).rstrip("/")
-    return run_leaderboard_rounds(spark, root, base, "leaderboard_docs*.parquet")
+    return run_leaderboard_rounds(spark, root, base, table_stream(spark, root, "leaderboard"))
 
 
 # ---------------------------------------------------------------------------

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline import schemas
 from scoreline.operators import history, ingest, league
-from scoreline.sources.streams import document_stream
+from scoreline.sources.streams import document_stream, table_stream
 from scoreline.streaming.versioned import VersionedTable, default_base, run_available
 
 _GAME_VALUES = [c for c in ingest.GAME_COLUMNS if c != "game_id"]
@@ -57,21 +58,26 @@ def _base(spark: SparkSession, out: str | None, name: str, root: str) -> str:
     return (out or default_base(spark, name, root)).rstrip("/")
 
 
-def run_final_games_upsert(spark: SparkSession, folder: str, out: str, pattern: str | None = None) -> DataFrame:
-    """Run the games stream over every available document; return the games table."""
+def run_final_games_upsert(spark: SparkSession, folder: str, out: str, documents: DataFrame | None = None) -> DataFrame:
+    """Run the games stream over every available document; return the games table, empty before the first final.
+
+    ``documents`` is the stream to read, by default all scoreboard files in ``folder``.
+    """
     games = VersionedTable(spark, f"{out}/games", bucket_key="game_id")
-    stream = latest_final_games(document_stream(spark, folder, "scoreboard", pattern))
+    stream = latest_final_games(documents or document_stream(spark, folder, "scoreboard"))
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: upsert_games(games, batch, batch_id)
     )
     run_available(writer, f"{out}/_checkpoints/games")
     table = games.latest()
-    return table.select(*ingest.GAME_COLUMNS) if table is not None else None
+    if table is None:
+        return spark.createDataFrame([], schemas.GAMES).select(*ingest.GAME_COLUMNS)
+    return table.select(*ingest.GAME_COLUMNS)
 
 
 def stream_final_games_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Games table upserted by game id from the scoreboard documents under ``root``."""
-    return run_final_games_upsert(spark, root, _base(spark, out, "final_games", root), "scoreboard_docs*.parquet")
+    return run_final_games_upsert(spark, root, _base(spark, out, "final_games", root), table_stream(spark, root, "scoreboard"))
 
 
 def _write_standings(spark: SparkSession, games: VersionedTable, teams: VersionedTable, path: str) -> None:
@@ -82,7 +88,7 @@ def _write_standings(spark: SparkSession, games: VersionedTable, teams: Versione
     ranked.drop("rate").write.mode("overwrite").parquet(path)
 
 
-def run_standings(spark: SparkSession, folder: str, out: str, patterns: tuple[str | None, str | None] = (None, None),
+def run_standings(spark: SparkSession, folder: str, out: str, documents: tuple[DataFrame | None, DataFrame | None] = (None, None),
                   standings_folder: str | None = None) -> DataFrame:
     """Run the teams stream, then the games stream, rewriting the standings after every batch."""
     teams = VersionedTable(spark, f"{out}/teams")
@@ -97,9 +103,9 @@ def run_standings(spark: SparkSession, folder: str, out: str, patterns: tuple[st
         upsert_games(games, batch, batch_id)
         _write_standings(spark, games, teams, standings_path)
 
-    team_stream = newest_team_updates(document_stream(spark, standings_folder or folder, "standings", patterns[0]))
+    team_stream = newest_team_updates(documents[0] or document_stream(spark, standings_folder or folder, "standings"))
     run_available(team_stream.writeStream.outputMode("update").foreachBatch(on_teams), f"{out}/_checkpoints/teams")
-    game_stream = latest_final_games(document_stream(spark, folder, "scoreboard", patterns[1]))
+    game_stream = latest_final_games(documents[1] or document_stream(spark, folder, "scoreboard"))
     run_available(game_stream.writeStream.outputMode("update").foreachBatch(on_games), f"{out}/_checkpoints/games")
     _write_standings(spark, games, teams, standings_path)
     return spark.read.parquet(standings_path)
@@ -108,7 +114,7 @@ def run_standings(spark: SparkSession, folder: str, out: str, patterns: tuple[st
 def stream_standings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Season standings kept up to date from the scoreboard and standings documents under ``root``."""
     return run_standings(spark, root, _base(spark, out, "standings", root),
-                         ("standings_docs*.parquet", "scoreboard_docs*.parquet"))
+                         (table_stream(spark, root, "standings"), table_stream(spark, root, "scoreboard")))
 
 
 # ---------------------------------------------------------------------------

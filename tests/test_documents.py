@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -50,3 +51,18 @@ def test_merge_is_idempotent_and_order_free(spark, scratch, dataset):
     late, early = updates.where("_season >= 2025"), updates.where("_season < 2025")
     batched = history.merge_teams(history.merge_teams(None, late), early).select(*ingest.TEAM_COLUMNS)
     assert spark_rows(batched) == first_rows
+
+
+def test_merged_teams_take_the_first_entry_of_a_document_with_many_conferences(spark):
+    columns = "team_id long, abbreviation string, display_name string, location string, nickname string, conference string, " \
+        "division string, season int, fetched_at timestamp, doc_id long, _conf_pos int, _div_pos int, _entry_pos int"
+    when = dt.datetime(2024, 1, 1)
+    rows = [(1, "A", f"name {c}", None, None, f"c{c}", "d", 2024, when, 5, c, 3, 9) for c in (5, 2, 4, 3)]
+    merged = history.merge_teams(None, history.team_updates(spark.createDataFrame(rows, columns)))
+    assert [r.display_name for r in merged.collect()] == ["name 2"]
+
+
+def test_merged_teams_of_two_sources_stay_apart(spark):
+    small = jobs.merge_team_dimension(spark, data_root("sf0.001")).count()
+    jobs.merge_team_dimension(spark, data_root("sf0.01"))
+    assert jobs.merge_team_dimension(spark, data_root("sf0.001")).count() == small

@@ -38,9 +38,8 @@ def test_league_job_matches_sql(spark, dataset, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, root), duck(root), sql)
 
 
-@pytest.mark.parametrize("hot_rows", [0, 17], ids=["all-sliced", "mixed"])
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
-def test_sliced_numbering_gives_same_league_results(spark, dataset, hot_rows):
+def test_sliced_numbering_gives_same_league_results(spark, dataset):
     from scoreline.operators import league as ops
     from scoreline.operators import ratings, staging
     from scoreline.sources.tables import read_table
@@ -48,6 +47,6 @@ def test_sliced_numbering_gives_same_league_results(spark, dataset, hot_rows):
     root = data_root(dataset)
     games = staging.stage_games(read_table(spark, root, "league_games"))
     con = duck(root)
-    assert_same_rows(ops.longest_win_streaks(games, hot_rows=hot_rows), con, jobs.LONGEST_WIN_STREAKS_SQL)
-    assert_same_rows(ops.rest_day_splits(ratings.rated_games(games), hot_rows=hot_rows), con,
+    assert_same_rows(ops.longest_win_streaks(games), con, jobs.LONGEST_WIN_STREAKS_SQL)
+    assert_same_rows(ops.rest_day_splits(ratings.rated_games(games)), con,
                      jobs.REST_DAY_SPLITS_SQL)

@@ -26,14 +26,14 @@ def test_sequence_within_numbers_each_group_in_order(spark):
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         want.update({r[2]: i + 1 for i, r in enumerate(members)})
-    for hot_rows in (0, 100, 10_000):
-        numbered = sequence_within(df, ["g"], [F.col("v"), F.col("id")], "n", slices=7, hot_rows=hot_rows)
+    for slices in (1, 7, 50):
+        numbered = sequence_within(df, ["g"], [F.col("v"), F.col("id")], "n", slices=slices)
         assert {r.id: r.n for r in numbered.collect()} == want
 
 
 def test_sequence_within_keeps_columns(spark):
     df = spark.createDataFrame(_rows(), "g long, v int, id long")
-    out = sequence_within(df, ["g"], [F.col("v"), F.col("id")], "n", slices=3, hot_rows=0)
+    out = sequence_within(df, ["g"], [F.col("v"), F.col("id")], "n", slices=3)
     assert out.columns == ["g", "v", "id", "n"]
     assert out.count() == df.count()
 

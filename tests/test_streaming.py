@@ -7,6 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, spark_rows
+from scoreline import schemas
 from scoreline.sources.tables import read_table
 from scoreline.streaming import leaderboard, scoreboard
 
@@ -85,3 +86,18 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     written = {r.bucket for r in log.where(F.col("batch_id") == newest_batch).collect()}
     assert written == want
     assert len(written) < games.buckets
+
+
+def test_streams_read_a_table_of_part_files(spark, scratch):
+    root, split = data_root("sf0.001"), os.path.join(scratch, "part-files")
+    for name in ("standings_docs", "scoreboard_docs", "leaderboard_docs"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{split}/{name}.parquet")
+    for job in (scoreboard.stream_final_games_upsert, scoreboard.stream_standings, leaderboard.stream_leaderboard_rounds):
+        whole, parts = (job(spark, r, f"{scratch}/{job.__name__}-{i}") for i, r in enumerate((root, split)))
+        assert whole.count() and spark_rows(whole) == spark_rows(parts)
+
+
+def test_streams_without_documents_give_no_rows(spark, scratch):
+    empty = os.path.join(scratch, "no-documents")
+    spark.createDataFrame([], schemas.DOCUMENT_TABLES["scoreboard_docs"]).write.parquet(f"{empty}/scoreboard_docs.parquet")
+    assert scoreboard.stream_final_games_upsert(spark, empty, f"{scratch}/no-games").count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
+from scoreline.operators import strokeplay as ops
 from scoreline.plans import strokeplay as jobs
 
 CASES = [
@@ -67,7 +68,6 @@ def test_namesakes_match_brute_force(spark, dataset):
 
 
 def test_namesake_key_rules(spark):
-    from scoreline.operators import strokeplay as ops
 
     # Made-up names: composed and decomposed accents, case, doubled and edge spaces.
     rows = [(1, "Ana  Lopez"), (2, "ANA LOPEZ "), (3, "José Ruiz"), (4, "Jose\u0301 ruiz"), (5, "Jose Ruiz")]
@@ -76,18 +76,23 @@ def test_namesake_key_rules(spark):
     assert got == {"ana lopez": [1, 2], "josé ruiz": [3, 4]}
 
 
-@pytest.mark.parametrize("hot_rows", [0, 12], ids=["all-sliced", "mixed"])
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
-def test_sliced_numbering_gives_same_strokeplay_results(spark, dataset, hot_rows):
+def test_sliced_numbering_gives_same_strokeplay_results(spark, dataset):
     from scoreline.operators import staging
-    from scoreline.operators import strokeplay as ops
     from scoreline.sources.tables import read_table
 
     root = data_root(dataset)
     rounds = staging.stage_rounds(read_table(spark, root, "golf_round_scores")).drop("round_par")
     tournaments = staging.stage_tournaments(read_table(spark, root, "golf_tournaments"))
     con = duck(root)
-    assert_same_rows(ops.rolling_scoring_form(rounds, tournaments, hot_rows=hot_rows), con,
+    assert_same_rows(ops.rolling_scoring_form(rounds, tournaments), con,
                      jobs.ROLLING_SCORING_FORM_SQL)
-    assert_same_rows(ops.player_form_streaks(rounds, tournaments, hot_rows=hot_rows), con,
+    assert_same_rows(ops.player_form_streaks(rounds, tournaments), con,
                      jobs.PLAYER_FORM_STREAKS_SQL)
+
+
+def test_cut_summary_counts_each_entry_once(spark):
+    rows = [(1, 7, n, 70, 0) for n in (1, 2, 3, 4)] + [(1, 8, 1, 80, 9), (1, 8, 1, 80, 9), (1, 9, 1, 66, -5)]
+    rounds = spark.createDataFrame(rows, "tournament_id long, player_id long, round_number int, strokes int, score_to_par int")
+    got = [tuple(r) for r in ops.tournament_cut_summary(rounds).collect()]
+    assert got == [(1, 3, 1, 7, 506 / 7, 66, 80)]

@@ -76,11 +76,11 @@ def test_failed_checks_keep_previous_marts(spark, scratch):
 
 
 def test_refresh_reports_every_check(spark, scratch):
-    report = warehouse.refresh_warehouse(spark, data_root("odd"), os.path.join(scratch, "refresh")).collect()
+    report = warehouse.refresh_warehouse(spark, data_root("odd"), os.path.join(scratch, "refresh"), strict=False).collect()
     assert len(report) == 43
     assert not all(r.published for r in report)
     with pytest.raises(warehouse.CheckFailure):
-        warehouse.refresh_warehouse(spark, data_root("odd"), os.path.join(scratch, "refresh2"), strict=True)
+        warehouse.refresh_warehouse(spark, data_root("odd"), os.path.join(scratch, "refresh2"))
     extracted = warehouse.refresh_warehouse(
-        spark, data_root("odd"), os.path.join(scratch, "refresh3"), extract=True).collect()
+        spark, data_root("odd"), os.path.join(scratch, "refresh3"), extract=True, strict=False).collect()
     assert len(extracted) == 43
