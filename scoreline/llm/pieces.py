@@ -17,12 +17,14 @@ pieces independently of the others.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,8 +34,11 @@ from scoreline.session import checkpoint_dir
 
 SPACE = "▁"
 CHUNK = 1 << 16
-CACHED_WORDS, CACHED_PAIRS = 600_000, 600_000
+CACHED_WORDS, CACHED_PAIRS = 300_000, 200_000
+ROWS = 1000  # texts whose ids are held at once
+SHORT_WORD = 48  # characters; longer words are rare and not worth keeping the paths to their beginnings
 PIECE, BEGINNING = 1, 2
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONE = PIECE  # a character outside the vocabulary stands for itself
 NEVER = float("inf")
 State = tuple[str, int]  # a piece, and how many of its characters lie beyond the cut
@@ -50,8 +55,6 @@ class Vocabulary:
         self.ids = {source.id_to_piece(i): i for i in usual}
         self.ranks = {source.id_to_piece(i): -source.get_score(i) for i in usual}
         self.octets = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.texts = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
-        self.texts.update((i, bytes([b])) for b, i in enumerate(self.octets))
         self.touching = {pair for p in self.ids for pair in zip(p, p[1:])}  # no piece reaches across any other pair
         self.longest = max(map(len, self.ids), default=1)
         self.kinds = dict.fromkeys((p[:i] for p in self.ids for i in range(1, len(p))), BEGINNING)
@@ -63,6 +66,8 @@ class Vocabulary:
         self.pairs: dict[str, dict[str, bool]] = defaultdict(dict)
         self.count = 0
         self.known: dict[str, bytes] = {}
+        self.packed = {p: self.pack([p]) for p in self.ids}
+        self.unpacked = {ids: p for p, ids in self.packed.items()}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair, leftmost first, until none is left."""
@@ -115,6 +120,30 @@ class Vocabulary:
             end -= len(ends[end])
         return out[::-1]
 
+    def encode_short(self, word: str) -> bytes:
+        """Ids of a short word's pieces, found from its last piece. Words that begin alike share the paths to there."""
+        if (found := self.known.get(word)) is None:
+            head, last = b"", len(word) - 1
+            for start in range(max(0, len(word) - self.longest), len(word)):
+                piece = word[start:]
+                if start == last or piece in self.ids:
+                    if not start:
+                        break
+                    head = self.known.get(word[:start]) or self.encode_short(word[:start])
+                    before = self.unpacked.get(head[-4:]) or word[start - 1]
+                    if (allowed := self.pairs[before].get(piece)) is None:
+                        allowed = self.apart(before, piece)
+                    if allowed:
+                        break
+            found = self.known[word] = head + (self.packed.get(piece) or self.pack([piece]))
+        return found
+
+    def encode_long(self, word: str) -> bytes:
+        """Ids of a long word's pieces, each part that no piece reaches out of on its own."""
+        cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.touching]
+        parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        return b"".join(self.encode_short(p) if len(p) <= SHORT_WORD else self.pack(self.path(p, START, len(p))) for p in parts)
+
     def pack(self, pieces: list[str]) -> bytes:
         """Ids of pieces as 32-bit integers; a character outside the vocabulary becomes its bytes."""
         ids: list[int] = []
@@ -124,31 +153,15 @@ class Vocabulary:
 
     def words(self, text: str) -> list[str]:
         """Parts that no piece reaches across: each begins with the spaces before a word."""
-        parts = text.split(SPACE)
-        out, spaces = [parts[0]] if parts[0] else [], ""
-        for part in parts[1:]:
-            spaces += SPACE
-            if part:
-                out.append(spaces + part)
-                spaces = ""
-        return [*out, spaces] if spaces else out
+        return WORD.findall(text)
 
     def encode_words(self, words: list[str]) -> bytes:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         for word in set(words).difference(self.known):
-            cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.touching]
-            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-            for part in parts:
-                if part not in self.known:
-                    self.known[part] = self.pack(self.path(part, START, len(part)))
-            if cuts:
-                self.known[word] = b"".join(map(self.known.__getitem__, parts))
+            self.known[word] = self.encode_short(word) if len(word) <= SHORT_WORD else self.encode_long(word)
         return b"".join(map(self.known.__getitem__, words))
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
-
     def _resets(self, text: str, stop: int) -> tuple[int, int] | None:
         """First and last place up to ``stop`` where a word begins, so that no piece reaches across."""
         found = [i for i in range(1, min(stop, self.longest * 64) + 1) if text[i : i + 1] == SPACE != text[i - 1]]
@@ -222,17 +235,34 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+@lru_cache(maxsize=1)
+def _texts(model: bytes) -> list[bytes]:
+    """What each id stands for; control ids stand for nothing."""
+    source = SentencePieceProcessor(model_proto=model)
+    return [
+        bytes([int(source.id_to_piece(i)[1:-1], 16)]) if source.is_byte(i)
+        else b"" if source.is_control(i) or source.is_unknown(i) or source.is_unused(i)
+        else source.id_to_piece(i).replace(SPACE, " ").encode()
+        for i in range(source.vocab_size())]
+
+
 def _marked(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS))
+
+
 def _encode(text: Column, model: bytes) -> Column:
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(model)
-        for series in batches:
-            yield pd.Series([
-                np.frombuffer(vocabulary.encode_words(vocabulary.words(_marked(t or ""))), "<i4") for t in series])
+        for texts in _slices(batches):
+            found = [vocabulary.encode_words(vocabulary.words(_marked(t.as_py() or ""))) for t in texts]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        vocabulary.known.clear()  # idle workers keep no words
 
     return encode(text)
 
@@ -297,11 +327,16 @@ def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataF
 def decoded(ids: Column, model: bytes) -> Column:
     """The text that ids stand for."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(model)
-        for series in batches:
-            yield pd.Series([vocabulary.decode(np.asarray(x)) for x in series])
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = _texts(model)
+
+        def text(ids: pa.Array) -> str:
+            parts = (ids.slice(i, CHUNK).to_numpy().tolist() for i in range(0, len(ids), CHUNK))
+            return b"".join(b"".join(map(texts.__getitem__, part)) for part in parts).decode(errors="replace")[1:]
+
+        for rows in _slices(batches):
+            yield pa.array([text(ids.values) for ids in rows], pa.string())
 
     return decode(ids)
 
