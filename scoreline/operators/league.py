@@ -181,6 +181,39 @@ def standings_by_week(team_games: DataFrame) -> DataFrame:
     return cumulative.withColumn("win_pct", win_rate(games="games"))
 
 
+def division_title_races(team_games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per season and division, the eventual leader and the week since which it was first for good.
+
+    After every week each team stands on its games so far, so its totals are carried
+    over weeks without a game. Games without a week count as played before the first.
+    """
+    before_all = -(1 << 31)
+    weekly = team_games.groupBy(
+        "season", "team_id", F.coalesce("week", F.lit(before_all)).alias("week")
+    ).agg(*_record_aggs(games_name="games"), F.sum("point_differential").alias("differential"))
+    by_week = Window.partitionBy("season", "team_id").orderBy("week")
+    to_date = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = weekly.select(
+        "season", "team_id", F.col("week").alias("_from"), F.lead("week").over(by_week).alias("_until"),
+        *[F.sum(c).over(to_date).alias(c) for c in ("games", "wins", "ties", "differential")])
+    weeks = weekly.groupBy(F.col("season").alias("_season")).agg(F.collect_set("week").alias("_weeks"))
+    standing = totals.join(weeks, F.col("season").eqNullSafe(F.col("_season"))).withColumn("week", F.explode(F.filter(
+        "_weeks", lambda w: (w >= F.col("_from")) & (F.col("_until").isNull() | (w < F.col("_until"))))))
+    leaders = standing.join(teams.select("team_id", "division").distinct(), "team_id").groupBy(
+        "season", "division", "week"
+    ).agg(F.min(F.struct(
+        (-win_rate(games="games")).alias("rate"), F.col("differential").isNull().alias("unknown"),
+        (-F.col("differential")).alias("differential"), "team_id")).alias("_first"))
+    season = Window.partitionBy("season", "division")
+    held = leaders.select(
+        "season", "division", "week", F.col("_first.team_id").alias("_leader"),
+        F.max_by("_first.team_id", "week").over(season).alias("team_id"))
+    last_lost = F.max(F.when(F.col("_leader") != F.col("team_id"), F.col("week"))).over(season)
+    return held.withColumn("_lost", last_lost).where(F.col("_lost").isNull() | (F.col("week") > F.col("_lost"))).groupBy(
+        "season", "division", "team_id"
+    ).agg(F.min(F.when(F.col("week") > before_all, F.col("week"))).cast("int").alias("since_week"))
+
+
 def head_to_head_records(team_games: DataFrame) -> DataFrame:
     """Per season and ordered pair of teams, one side's record and points against the other."""
     return team_games.groupBy("season", "team_id", "opponent_id").agg(

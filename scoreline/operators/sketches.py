@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
-DISTINCT_RSD = 0.005  # HyperLogLog++ relative standard deviation
+DISTINCT_SIZE = 16  # log2 of the sketch's registers: relative standard error about 0.4 %
 
 
 def approx_round_quantiles(rounds: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -25,11 +25,11 @@ def approx_round_quantiles(rounds: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def approx_distinct_players(rounds: DataFrame, tournaments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_players(rounds: DataFrame, tournaments: DataFrame, size: int = DISTINCT_SIZE) -> DataFrame:
     """Per season: approximate number of distinct players with a round."""
     seasons = tournaments.select("tournament_id", "season").distinct()
     return rounds.join(seasons, "tournament_id", "inner").groupBy("season").agg(
-        F.approx_count_distinct("player_id", rsd).alias("players")
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", size)).alias("players")
     )
 
 

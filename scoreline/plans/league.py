@@ -74,6 +74,11 @@ def standings_by_week(spark: SparkSession, root: str) -> DataFrame:
     return league.standings_by_week(league.team_game_results(_games(spark, root)))
 
 
+def division_title_races(spark: SparkSession, root: str) -> DataFrame:
+    """The week since which each division's eventual leader held first place for good."""
+    return league.division_title_races(league.team_game_results(_games(spark, root)), _teams(spark, root))
+
+
 def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
     """Record of each team against each opponent per season."""
     return league.head_to_head_records(league.team_game_results(_games(spark, root)))
@@ -228,6 +233,28 @@ weekly AS (
 )
 SELECT *, (wins + 0.5 * ties)::DOUBLE / games AS win_pct FROM cum"""
 
+DIVISION_TITLE_RACES_SQL = "WITH " + _SIDES + """,
+moments AS (SELECT DISTINCT season, week FROM league_games), standing AS (
+    SELECT m.season, m.week, tg.team_id, sum(point_differential) AS differential,
+           avg(CASE result WHEN 'W' THEN 1 WHEN 'T' THEN 0.5 ELSE 0 END) AS rate
+    FROM moments m JOIN tg ON tg.season IS NOT DISTINCT FROM m.season AND (tg.week IS NULL OR tg.week <= m.week)
+    GROUP BY m.season, m.week, tg.team_id
+), leaders AS (
+    SELECT season, division, week, team_id
+    FROM standing JOIN (SELECT DISTINCT team_id, division FROM league_teams) USING (team_id)
+    QUALIFY row_number() OVER (PARTITION BY season, division, week
+                               ORDER BY rate DESC, differential DESC NULLS LAST, team_id) = 1
+), races AS (
+    SELECT *, first_value(team_id) OVER (PARTITION BY season, division ORDER BY week DESC NULLS LAST) AS winner
+    FROM leaders
+)
+SELECT season, division, winner AS team_id, min(week) AS since_week FROM races r
+WHERE NOT EXISTS (
+    SELECT 1 FROM races x
+    WHERE x.season IS NOT DISTINCT FROM r.season AND x.division IS NOT DISTINCT FROM r.division
+      AND x.team_id <> x.winner AND (r.week IS NULL OR x.week >= r.week))
+GROUP BY season, division, winner"""
+
 HEAD_TO_HEAD_RECORDS_SQL = "WITH " + _SIDES + """
 SELECT season, team_id, opponent_id, count(*) AS games,
        count(*) FILTER (WHERE result = 'W') AS wins,

@@ -124,17 +124,25 @@ def _group_sums(played, rating):
     return sums
 
 
-def test_rating_system_large_group_solver_matches_exact(spark):
-    from scoreline.operators import ratings, staging
-    from scoreline.sources.tables import read_table
-
-    games = staging.stage_games(read_table(spark, data_root("odd"), "league_games"))
-    exact = {(r.season, r.team_id): r for r in ratings.simple_rating_system(games).collect()}
-    spread = {(r.season, r.team_id): r for r in ratings.simple_rating_system(games, local_teams=0).collect()}
-    assert set(exact) == set(spread)
-    for key, r in exact.items():
-        assert spread[key].games == r.games
-        assert math.isclose(spread[key].rating, r.rating, abs_tol=1e-6)
+def test_ratings_match_a_dense_solve(spark):
+    from scoreline.operators import ratings
+
+    scores = [(1, 2, 21, 14), (2, 3, 10, 10), (3, 1, 7, 28), (3, 4, 3, 6), (8, 9, 5, 2)]
+    games = spark.createDataFrame(
+        [(i, 2020, 1, None, *g) for i, g in enumerate(scores)],
+        "game_id long, season int, week int, game_date date, home_team_id long, away_team_id long, "
+        "home_score long, away_score long")
+    teams = [1, 2, 3, 4, 8, 9]
+    system, margin = np.zeros((6, 6)), np.zeros(6)
+    for h, a, x, y in scores:
+        h, a = teams.index(h), teams.index(a)
+        system[[h, a], [h, a]] += 1
+        system[[h, a], [a, h]] -= 1
+        margin[[h, a]] += x - y, y - x
+    want = dict(zip(teams, np.linalg.pinv(system) @ margin))
+    got = {r.team_id: r.rating for r in ratings.simple_rating_system(games).collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[t], want[t], abs_tol=1e-8) for t in teams)
 
 
 def test_sketch_error_bounds(spark, dataset):

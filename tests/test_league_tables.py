@@ -18,6 +18,7 @@ CASES = [
     ("points_ratio", jobs.POINTS_RATIO_SQL),
     ("home_win_percent", jobs.HOME_WIN_PERCENT_SQL),
     ("standings_by_week", jobs.STANDINGS_BY_WEEK_SQL),
+    ("division_title_races", jobs.DIVISION_TITLE_RACES_SQL),
     ("head_to_head_records", jobs.HEAD_TO_HEAD_RECORDS_SQL),
     ("longest_win_streaks", jobs.LONGEST_WIN_STREAKS_SQL),
     ("weekly_scoring_summary", jobs.WEEKLY_SCORING_SUMMARY_SQL),
@@ -50,3 +51,15 @@ def test_sliced_numbering_gives_same_league_results(spark, dataset):
     assert_same_rows(ops.longest_win_streaks(games), con, jobs.LONGEST_WIN_STREAKS_SQL)
     assert_same_rows(ops.rest_day_splits(ratings.rated_games(games)), con,
                      jobs.REST_DAY_SPLITS_SQL)
+
+
+def test_title_race_counts_from_the_week_the_lead_was_kept(spark):
+    from scoreline.operators import league as ops
+
+    teams = spark.createDataFrame([(1, "North"), (2, "North"), (2, "North"), (3, None)], "team_id long, division string")
+    results = [  # made up: team 2 leads, ties on everything in week 2, then wins the division from week 4 on
+        (1, 1, "L", -3), (1, 2, "W", 3), (2, 1, "W", 3), (2, 2, "L", -3), (4, 2, "W", 1), (5, 3, "T", 0)]
+    games = spark.createDataFrame(
+        [(2020, *r) for r in results], "season int, week int, team_id long, result string, point_differential long")
+    found = {tuple(r) for r in ops.division_title_races(games, teams).collect()}
+    assert found == {(2020, "North", 2, 4), (2020, None, 3, 5)}
