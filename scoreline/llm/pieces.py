@@ -34,7 +34,7 @@ from scoreline.session import checkpoint_dir
 
 SPACE = "▁"
 CHUNK = 1 << 16
-CACHED_WORDS, CACHED_PAIRS = 300_000, 200_000
+CACHED_WORDS, CACHED_PAIRS = 300_000, 400_000
 ROWS = 1000  # texts whose ids are held at once
 SHORT_WORD = 48  # characters; longer words are rare and not worth keeping the paths to their beginnings
 PIECE, BEGINNING = 1, 2
