@@ -4,7 +4,9 @@ Centroids fitted on a bounded sample stand for lists of similar vectors. A vecto
 the boundary between lists is entered in several of them. A graph that links each
 centroid to its nearest ones finds the lists for a vector in a few hops, and lists much
 further away than the nearest are left out. Every vector is indexed; within the chosen
-lists the comparison is exact, in double precision.
+lists the comparison is exact, in double precision. How many lists are searched is
+settled on the table at hand: some queries are compared with all vectors, and the search
+widens until the lists hold nearly all of the neighbours found that way.
 
 Equal vectors are searched and listed once, with the few smallest ids that can matter,
 so thousands of copies cost as much as one. Lists are cut into blocks of bounded size.
@@ -12,7 +14,7 @@ so thousands of copies cost as much as one. Lists are cut into blocks of bounded
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +32,11 @@ BALANCE = 0.05
 LINKS = 16
 BEAM = 32
 COPIES, COPY_RATIO = 4, 1.1
+#: Lists searched for a query at first, and the factors by which both limits grow while too few neighbours are reached.
 PROBES, PROBE_RATIO = 24, 1.5
+MORE_PROBES, MORE_RATIO = 1.25, 1.1
+#: Share of the true neighbours to reach, and the most queries that it is measured on.
+RECALL, TRIALS = 0.95, 256
 BLOCK_ROWS = 4096
 
 
@@ -45,6 +51,8 @@ class Lists:
     def near(self, vectors: np.ndarray, most: int, ratio: float) -> list[np.ndarray]:
         """Lists of each unit vector, nearest first: at most ``most``, none beyond ``ratio`` times the nearest distance."""
         n, size = len(vectors), len(self.centroids)
+        if ratio == np.inf and most >= size:
+            return [np.arange(size, dtype=np.int32)] * n
         beam = min(size, max(BEAM, most))
         likeness = np.full((n, size), -np.inf, np.float32)
         likeness[:, self.entries] = vectors @ self.centroids[self.entries].T
@@ -64,6 +72,11 @@ class Lists:
         return [o[d <= ratio * d[0] + 1e-6] for o, d in zip(order.astype(np.int32), distance)]
 
 
+def _unit(vectors: Iterable) -> np.ndarray:
+    rows = np.stack(list(vectors)).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def build_lists(sample: np.ndarray, lists: int, rounds: int = 12, seed: int = 5) -> Lists:
     """Balanced spherical k-means: a list that has grown too long seems further away."""
     unit = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).astype(np.float32)
@@ -90,13 +103,60 @@ def _lists_of(vector: Column, lists: Lists, most: int, ratio: float) -> Column:
         for series in batches:
             found: list[np.ndarray] = []
             for at in range(0, len(series), 1000):
-                block = np.stack(series.iloc[at : at + 1000].to_list()).astype(np.float64)
-                found += lists.near((block / np.linalg.norm(block, axis=1, keepdims=True)).astype(np.float32), most, ratio)
+                found += lists.near(_unit(series.iloc[at : at + 1000]).astype(np.float32), most, ratio)
             yield pd.Series(found)
 
     return near(vector)
 
 
+def true_neighbours(vectors: DataFrame, trials: list[list[float]], sample: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of trials and, beside each, one of the ``k`` vectors nearest to it among all others.
+
+    ``sample`` is a part of ``vectors``. None of the nearest is further away than those
+    of the sample, so only vectors within that distance leave their partition.
+    """
+    asked, most = _unit(trials), min(k + 1, len(sample))
+    # Sums may differ in their last bits from one machine to another.
+    bar = np.partition(asked @ _unit(sample).T, -most, axis=1)[:, [-most]] - 1e-9
+
+    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                score = asked @ _unit(batch["embedding"]).T
+                own = min(k + 1, len(batch))
+                best = np.argpartition(-score, own - 1, axis=1)[:, :own]
+                trial, place = np.nonzero(np.take_along_axis(score, best, axis=1) >= bar)
+                at = best[trial, place]
+                yield pd.DataFrame({"trial": trial, "score": score[trial, at], "embedding": batch["embedding"].to_numpy()[at]})
+
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    found = vectors.select("embedding").mapInPandas(within, f"trial int, score double, embedding {kind}")
+    nearest_first = Window.partitionBy("trial").orderBy(F.desc("score"))
+    rows = found.withColumn("_n", F.row_number().over(nearest_first)).where(F.col("_n") <= k + 1).orderBy("trial", "_n").collect()
+    others: dict[int, list] = {}
+    for r in rows:
+        if r["embedding"] != trials[r["trial"]]:
+            others.setdefault(r["trial"], []).append(r["embedding"])
+    pairs = [(trial, v) for trial, own in others.items() for v in own[:k]]
+    return np.array([t for t, _ in pairs], int), np.array([v for _, v in pairs])
+
+
+def search_limits(lists: Lists, trials: list[list[float]], trial: np.ndarray, neighbours: np.ndarray) -> tuple[int, float]:
+    """How many lists to search, and up to which ratio, to reach ``RECALL`` of the neighbours: all lists if need be."""
+    most, ratio = PROBES, PROBE_RATIO
+    if not len(trial):
+        return most, ratio
+    asked = _unit(trials).astype(np.float32)
+    homes = lists.near(_unit(neighbours).astype(np.float32), COPIES, COPY_RATIO)
+    while True:
+        searched = lists.near(asked, most, ratio)
+        if np.mean([np.isin(home, searched[t]).any() for t, home in zip(trial, homes)]) >= RECALL:
+            return most, ratio
+        if most >= len(lists.centroids):
+            return most, np.inf
+        most, ratio = int(most * MORE_PROBES), ratio * MORE_RATIO
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id and embedding of the vectors that have a direction: not null or zero, all components finite."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -145,15 +205,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return empty
     dimension = max({len(v) for v in sample}, key=[len(v) for v in sample].count)
     distinct = distinct.where(F.size("embedding") == dimension)
-    lists = build_lists(
-        np.array([v for v in sample if len(v) == dimension]), min(MAX_LISTS, -(-distinct.count() // LIST_ROWS)))
+    fitted = np.array([v for v in sample if len(v) == dimension])
+    lists = build_lists(fitted, min(MAX_LISTS, -(-distinct.count() // LIST_ROWS)))
 
     asked = usable(queries).where(F.size("embedding") == dimension)
     searched = asked.groupBy("embedding").agg(F.min("vec_id").alias("query"))
+    trials = [r[0] for r in searched.orderBy(F.xxhash64("embedding"), "query").limit(TRIALS).select("embedding").collect()]
+    if not trials:
+        return empty
+    most, ratio = search_limits(lists, trials, *true_neighbours(distinct, trials, fitted, k))
     listed = distinct.select(
         "embedding", "ids", F.explode(_lists_of(F.col("embedding"), lists, COPIES, COPY_RATIO)).alias("list")).checkpoint()
     probes = searched.select(
-        F.col("embedding").alias("asked"), "query", F.explode(_lists_of(F.col("embedding"), lists, PROBES, PROBE_RATIO)).alias("list")).checkpoint()
+        F.col("embedding").alias("asked"), "query", F.explode(_lists_of(F.col("embedding"), lists, most, ratio)).alias("list")).checkpoint()
     # One row per list, at most MAX_LISTS.
     blocks = F.broadcast(_blocks(listed, "_listed").join(_blocks(probes, "_probes"), "list"))
     spread = lambda rows, own, other, own_n, other_n, key: rows.join(blocks, "list").withColumns({

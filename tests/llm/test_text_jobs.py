@@ -207,6 +207,18 @@ def test_neighbours_reach_most_of_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_are_reached_over_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 25)
+    vectors = np.random.default_rng(6).normal(size=(10_000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(table, table.where("vec_id % 20 = 0")).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    order = np.argsort(-(unit[::20] @ unit.T), axis=1)[:, 1:6]
+    assert np.mean([len(found[20 * i] & set(own.tolist())) / 5 for i, own in enumerate(order)]) >= 0.9
+
+
 # Packing
 
 @pytest.mark.parametrize("counts", [
