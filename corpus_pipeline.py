@@ -32,7 +32,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut runs of lines that an earlier document, or the same one further up, already has."""
+    """Cut lines that an earlier document, or the same one further up, already has."""
     return _measured(lines.without_repeated_lines(docs).drop("deleted_lines"))
 
 

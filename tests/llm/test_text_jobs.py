@@ -309,6 +309,10 @@ def test_repeated_runs_of_lines(docs):
             if (own[a], own[b]) in seen:
                 gone |= {a, b}
             seen.add((own[a], own[b]))
+        for i in filled:
+            if own[i] in seen and (len(filled) == 1 or len(split(own[i])) >= lines.LONG_WORDS):
+                gone.add(i)
+            seen.add(own[i])
         want[doc_id if named else None, text] = "\n".join(line for i, line in enumerate(own) if i not in gone)
     done = lines.without_repeated_lines(docs)
     assert done.columns == [*docs.columns, "deleted_lines"] and done.count() == docs.count()
@@ -316,6 +320,13 @@ def test_repeated_runs_of_lines(docs):
         (r["doc_id"], want[r["doc_id"], r["text"]]) for r in docs.collect() if r["text"] is not None)
 
 
+def test_long_lines_and_whole_documents_go_without_a_neighbour(spark):
+    long, short = " ".join(WORDS[:12]), "two words"
+    texts = [f"{short}\n{long}\nfirst", f"second\n{long}\nthird", long, f"fourth\n{short}\nfifth", f"\n{short}", "sixth", "sixth"]
+    done = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["deleted_lines"] for r in done.orderBy("doc_id").collect()] == [[], [1], [0], [], [1], [], [0]]
+
+
 @pytest.mark.parametrize("block", [substring.TEXT_BLOCK, 50])
 def test_repeated_windows_match_brute_force(docs, block, monkeypatch):
     monkeypatch.setattr(substring, "TEXT_BLOCK", block)
