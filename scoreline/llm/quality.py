@@ -58,7 +58,7 @@ def _line_features(lines: list[str], sizes: list[int]) -> np.ndarray:
         out[i] = (
             sum(map(line.count, SYMBOLS)) / chars,
             line.count("!") / chars,
-            sum(map(str.isupper, line[:: max(1, chars // 64)])) / min(chars, 64),
+            sum(map(str.isupper, line)) / chars,
             1 - len(set(line.split())) / n,
             sum(map(line.count, "0123456789@_=/")) / chars,
             1 / n,

@@ -155,6 +155,11 @@ def test_quality_counts_match_brute_force():
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(own) - len(set(own)), len(repeated))
 
 
+def test_line_measures_do_not_depend_on_length():
+    short, *longer = quality._line_features(["Ab" * n for n in (16, 64, 5000)], [1] * 3)
+    assert all((row == short).all() for row in longer)
+
+
 def test_good_documents_are_kept(spark):
     good = {r["doc_id"]: r["quality"] for r in table(spark, "labels").collect()}
     kept = [(good[r["doc_id"]], r["kept"]) for r in quality.document_quality(spark, data_root("sf0.01")).collect()
