@@ -63,7 +63,7 @@ def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and the array ``deleted_lines`` of their numbers."""
+    """``docs`` with repeated lines cut from ``text``, and the array ``_deleted_lines`` of their numbers."""
     deleted = repeated_lines(docs, run).withColumnsRenamed(
         {"doc_id": "_deleted_id", "text_hash": "_deleted_hash", "deleted": "_deleted"})
     split = docs.withColumns({"_text_hash": F.xxhash64("text"), "_lines": F.split("text", "\n")}).drop("text")
@@ -73,10 +73,10 @@ def without_repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     return joined.select(
         *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce("_deleted", F.array().cast("array<int>")).alias("deleted_lines"))
+        F.coalesce("_deleted", F.array().cast("array<int>")).alias("_deleted_lines"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that an earlier one has, and how many lines that cost it."""
     return without_repeated_lines(read(spark, root, "documents").select("doc_id", "text")).select(
-        "doc_id", F.size("deleted_lines").cast("long").alias("n_deleted"), "text")
+        "doc_id", F.size("_deleted_lines").cast("long").alias("n_deleted"), "text")

@@ -193,9 +193,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("one", "two", F.col("settled").isNull())
     repeated = windows.withColumn("n", F.count(F.lit(1)).over(same)).where(
         F.col("settled").isNotNull() | (F.col("n") > 1) & (F.col("at") >= 0))
+    # Sets, as repeated rows find the same windows again.
     return repeated.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.when(F.col("settled").isNull(), F.col("at"))).alias("starts"),
-        F.collect_list("settled").alias("settled"))
+        F.collect_set(F.when(F.col("settled").isNull(), F.col("at"))).alias("starts"),
+        F.collect_set("settled").alias("settled"))
 
 
 def _cut(text: str | None, starts: list[np.ndarray]) -> tuple[int, int, str, str | None]:
@@ -212,13 +213,14 @@ def _cut(text: str | None, starts: list[np.ndarray]) -> tuple[int, int, str, str
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and a struct ``cut``: n_words, n_removed, kept_sha256.
+    """``docs`` with repeated passages cut from ``text``, and a struct ``_cut``: n_words, n_removed, kept_sha256.
 
     Texts that lose words come back with single spaces between the kept ones; others
     stay as they are. A null text has no words. Rows that are repeated count as
     documents of their own, so their windows are repeated too.
     """
-    found = repeated_windows(docs).withColumnsRenamed({"doc_id": "_found_id", "text_hash": "_found_hash"})
+    found = repeated_windows(docs).withColumnsRenamed(
+        {"doc_id": "_found_id", "text_hash": "_found_hash", "starts": "_starts", "settled": "_settled"})
     joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(
         found, F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.col("_text_hash") == F.col("_found_hash")), "left")
 
@@ -230,12 +232,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 for t, s, p in zip(texts, starts, settled)]
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "text"])
 
-    done = joined.withColumn("_cut", cut("text", "starts", "settled"))
+    done = joined.withColumn("_done", cut("text", "_starts", "_settled"))
     return done.select(
-        *[F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.struct("_cut.n_words", "_cut.n_removed", "_cut.kept_sha256").alias("cut"))
+        *[F.col("_done.text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        F.struct("_done.n_words", "_done.n_removed", "_done.kept_sha256").alias("_cut"))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, how many stand in repeated passages, and a hash of the others."""
-    return without_repeated_passages(read(spark, root, "documents").select("doc_id", "text")).select("doc_id", "cut.*")
+    return without_repeated_passages(read(spark, root, "documents").select("doc_id", "text")).select("doc_id", "_cut.*")

@@ -80,7 +80,8 @@ def train(texts: list[str], toxic: list[int], toxic_share: float | None = None)
     tokens = [TOKEN.findall(_lower(t)) for t in texts]
     telling = {w: i + 1 for i, w in enumerate(_telling_words([set(t) for t in tokens], labels))}
     if not telling:  # nothing tells toxic texts apart: all get the share of toxic ones
-        share = (labels.sum() + 0.5) / (len(labels) + 1) if toxic_share is None else np.clip(toxic_share, 1e-6, 1 - 1e-6)
+        # Without any label, a text counts as clean.
+        share = (labels.sum() + 0.5) / (len(labels) + 2) if toxic_share is None else np.clip(toxic_share, 1e-6, 1 - 1e-6)
         return {"words": {}, "other": NO_TOKEN, "move": np.zeros((2, 2)),
                 "document": np.array([np.log(share / (1 - share)), 0, 0])}
     chosen = np.sort(np.concatenate([np.flatnonzero(labels == x)[:CHAIN_TEXTS] for x in (False, True)]))
@@ -137,7 +138,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: in
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity score and offending spans of every document, learned from four fifths of the labels."""
+    """Toxicity score and offending spans of every document, learned from four fifths of the labels.
+
+    Equal texts get equal scores. Without labels no document is marked.
+    """
     docs = read(spark, root, "documents")
     model = fit(docs, read(spark, root, "labels"))
     found = docs.select("doc_id", toxicity_of(F.col("text"), model).alias("_found"))

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -112,6 +113,14 @@ def test_languages_of_held_out_documents(spark, docs):
     assert all(0 <= r["f"]["score"] <= 1 for r in rows)
 
 
+def test_null_ids_are_predicted_and_nothing_is_toxic_without_labels(spark, tmp_path):
+    rows = [(None, "one text"), (1, "another"), (2, None), (2, "another")]
+    spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert language.document_languages(spark, str(tmp_path)).where("lang_pred = 'en'").count() == 3
+    assert [r["predicted"] for r in toxicity.document_toxicity(spark, str(tmp_path)).collect()] == [0] * 4
+
+
 # Licences
 
 def test_license_phrases_match_brute_force(docs):
@@ -320,7 +329,7 @@ def test_repeated_runs_of_lines(docs):
             seen.add(own[i])
         want[doc_id if named else None, text] = "\n".join(line for i, line in enumerate(own) if i not in gone)
     done = lines.without_repeated_lines(docs)
-    assert done.columns == [*docs.columns, "deleted_lines"] and done.count() == docs.count()
+    assert done.columns == [*docs.columns, "_deleted_lines"] and done.count() == docs.count()
     assert Counter((r["doc_id"], r["text"]) for r in done.collect() if r["text"] is not None) == Counter(
         (r["doc_id"], want[r["doc_id"], r["text"]]) for r in docs.collect() if r["text"] is not None)
 
@@ -329,7 +338,7 @@ def test_long_lines_and_whole_documents_go_without_a_neighbour(spark):
     long, short = " ".join(WORDS[:12]), "two words"
     texts = [f"{short}\n{long}\nfirst", f"second\n{long}\nthird", long, f"fourth\n{short}\nfifth", f"\n{short}", "sixth", "sixth"]
     done = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert [r["deleted_lines"] for r in done.orderBy("doc_id").collect()] == [[], [1], [0], [], [1], [], [0]]
+    assert [r["_deleted_lines"] for r in done.orderBy("doc_id").collect()] == [[], [1], [0], [], [1], [], [0]]
 
 
 @pytest.mark.parametrize("block", [substring.TEXT_BLOCK, 50])
@@ -344,7 +353,15 @@ def test_repeated_windows_match_brute_force(docs, block, monkeypatch):
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
         want[r["doc_id"], len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()] += 1
     done = substring.without_repeated_passages(docs)
-    assert Counter((r["doc_id"], *r["cut"]) for r in done.collect()) == want
+    assert Counter((r["doc_id"], *r["_cut"]) for r in done.collect()) == want
+
+
+def test_copies_of_a_row_share_its_windows(spark):
+    rows = spark.createDataFrame([(1, prose(200, 1))], "doc_id long, text string")
+    for copies in (2, 60):
+        own = rows.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("n").repartition(copies)
+        found = substring.repeated_windows(own).collect()
+        assert [len(r["starts"]) + len(r["settled"]) for r in found] == [200 - substring.WINDOW + 1]
 
 
 # Sentence pieces
