@@ -33,7 +33,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut lines that an earlier document, or the same one further up, already has."""
-    return _measured(lines.without_repeated_lines(docs).drop("deleted_lines"))
+    return _measured(lines.without_repeated_lines(docs).drop("_deleted_lines"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that still occur at more than one place."""
-    return _measured(substring.without_repeated_passages(docs).drop("cut"))
+    return _measured(substring.without_repeated_passages(docs).drop("_cut"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
