@@ -36,9 +36,9 @@ TOP = 2000
 END = b"A"  # ends a piece of text; words have no capital letters
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 GAP = re.compile(b"[ A]")
-SLICE = 1 << 22  # bytes of text whose words are held at a time
-CACHED_WORDS = 1_000_000
-HELD = 1 << 23  # hashes a task holds before it summarises them
+SLICE = 1 << 20  # bytes of text whose words are held at a time
+CACHED_WORDS = 200_000
+HELD = 1 << 22  # hashes a task holds before it summarises them
 BUCKET_BYTES = 1 << 23  # text per bucket
 MAX_BUCKET_BITS = 18
 KEY_BITS = 32  # of a hash within its bucket
