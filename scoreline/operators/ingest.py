@@ -164,9 +164,10 @@ def select_event(docs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_tournaments(chosen: DataFrame) -> DataFrame:
+def flatten_tournaments(chosen: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One raw tournament row per chosen event; ``end_date`` holds the event's own date."""
     return chosen.select(
+        *(extra or []),
         F.col("_event.id").cast("bigint").alias("tournament_id"),
         F.col("_event.name").alias("tournament_name"),
         "season",
@@ -230,12 +231,12 @@ def clean_rounds(entry_rows: DataFrame, extra: list[str] | None = None) -> DataF
     )
 
 
-def entry_results(entry_rows: DataFrame) -> DataFrame:
+def entry_results(entry_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One result row per entry: source order, strokes over kept rounds (NULL if none), reported to-par."""
     kept = F.filter(F.col("linescores"), _kept)
     total = F.aggregate(kept, F.lit(0), lambda acc, ls: acc + _strokes(ls["value"]))
     return entry_rows.select(
-        "tournament_id", "player_name", "finish_position",
+        *(extra or []), "tournament_id", "player_name", "finish_position",
         F.when(F.coalesce(F.size(kept), F.lit(0)) > 0, total).alias("total_strokes"),
         "total_to_par",
     )

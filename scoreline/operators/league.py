@@ -90,12 +90,17 @@ def standings_rows(team_games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Season standings ranked within (season, division) by rate, then differential."""
+    """Season standings ranked within (season, division) by rate, then differential.
+
+    Several listings of one team follow each other by name, then conference.
+    """
     rows = standings_rows(team_games, teams)
     rank_order = Window.partitionBy("season", "division").orderBy(
         F.col("rate").desc_nulls_last(),
         F.col("point_differential").desc_nulls_last(),
         F.col("team_id").asc(),
+        F.col("display_name").asc_nulls_last(),
+        F.col("conference").asc_nulls_last(),
     )
     return rows.select(
         "season", "team_id", "display_name", "conference", "division",
@@ -233,9 +238,13 @@ def longest_win_streaks(games: DataFrame) -> DataFrame:
     task however many rows it holds.
     """
     sides = game_sides(games.distinct())
-    # Score columns close the order, so rows that share a game id sort the same way every run.
-    order = [F.col("game_date"), F.col("week"), F.col("game_id"),
-             F.col("points_for").asc_nulls_first(), F.col("points_against").asc_nulls_first()]
+    # Rows that share a game id go by their home and away scores, whichever side the team was on.
+    home, away = (F.when(F.col("is_home"), F.col(own)).otherwise(F.col(other)) for own, other in (
+        ("points_for", "points_against"), ("points_against", "points_for")))
+    home_team, away_team = (F.when(F.col("is_home"), F.col(own)).otherwise(F.col(other)) for own, other in (
+        ("team_id", "opponent_id"), ("opponent_id", "team_id")))
+    order = [c.asc_nulls_last() for c in (F.col("game_date"), F.col("week"), F.col("game_id"), home, away, home_team, away_team)]
+    order.append(F.col("is_home").desc())
     ranked = sequence_within(sides, ["season", "team_id"], order, "_pos")
     wins = sequence_within(
         ranked.where(F.col("result") == "W"), ["season", "team_id"], [F.col("_pos")], "_win_pos"

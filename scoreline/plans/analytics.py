@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.operators import models, ratings, sketches, staging
+from scoreline.operators import least_squares, models, ratings, sketches, staging
 from scoreline.sources.tables import read_table
 
 
@@ -68,3 +68,18 @@ def round_strokes_model(spark: SparkSession, root: str) -> DataFrame:
 def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Players grouped into scoring-style clusters."""
     return models.player_style_clusters(_rounds(spark, root))
+
+
+def difficulty_adjusted_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Players' scoring averages freed from how hard their rounds were."""
+    return least_squares.difficulty_adjusted_scoring(_rounds(spark, root))
+
+
+def home_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Points that playing at home is worth, per season."""
+    return least_squares.home_advantage(_games(spark, root), read_table(spark, root, "league_game_sites"))
+
+
+def tee_wave_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Strokes that an afternoon start cost, per tournament."""
+    return least_squares.tee_wave_effect(_rounds(spark, root), read_table(spark, root, "golf_tee_times"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.operators import ingest
 from scoreline.session import checkpoint_dir
+from scoreline.sources.releases import Releases
 from scoreline.sources.tables import read_documents as read_landed
 from scoreline.sources.tables import table_path
 
@@ -91,9 +92,9 @@ def extract_league_documents(spark: SparkSession, root: str, out: str | None = N
     """Write raw league teams and games from the latest fetches; return the games as written."""
     target = _output_root(spark, out, "extracted/league")
     teams, games = extract_league(_docs(spark, root, "standings"), _docs(spark, root, "scoreboard"))
-    teams.write.mode("overwrite").parquet(table_path(target, "league_teams"))
-    games.write.mode("overwrite").parquet(table_path(target, "league_games"))
-    return spark.read.parquet(table_path(target, "league_games"))
+    releases = Releases(spark, target)
+    releases.make_current(releases.write({"league_teams": teams, "league_games": games}, keep_others=False))
+    return releases.read("league_games")
 
 
 def extract_strokeplay(leaderboard_docs: DataFrame) -> dict[str, DataFrame]:
@@ -111,11 +112,10 @@ def extract_strokeplay(leaderboard_docs: DataFrame) -> dict[str, DataFrame]:
 
 
 def extract_strokeplay_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the four raw stroke-play tables together; return the results as written."""
-    target = _output_root(spark, out, "extracted/strokeplay")
-    for name, df in extract_strokeplay(_docs(spark, root, "leaderboard")).items():
-        df.write.mode("overwrite").parquet(table_path(target, name))
-    return spark.read.parquet(table_path(target, "golf_results"))
+    """Write the four raw stroke-play tables as one release, as ids only fit within it; return the results as written."""
+    releases = Releases(spark, _output_root(spark, out, "extracted/strokeplay"))
+    releases.make_current(releases.write(extract_strokeplay(_docs(spark, root, "leaderboard")), keep_others=False))
+    return releases.read("golf_results")
 
 
 # ---------------------------------------------------------------------------

@@ -337,9 +337,12 @@ FROM srows GROUP BY season, division, rate, point_differential HAVING count(*) >
 LONGEST_WIN_STREAKS_SQL = "WITH " + _SIDES.replace("FROM league_games", "FROM (SELECT DISTINCT * FROM league_games)") + """,
 ordered AS (
     SELECT *, row_number() OVER (PARTITION BY season, team_id
-                                 ORDER BY game_date, week, game_id, points_for NULLS FIRST,
-                                          points_against NULLS FIRST) AS pos
-    FROM tg
+                                 ORDER BY game_date, week, game_id, home_score, away_score,
+                                          home_team_id, away_team_id, is_home DESC) AS pos
+    FROM (SELECT *, CASE WHEN is_home THEN points_for ELSE points_against END AS home_score,
+                 CASE WHEN is_home THEN points_against ELSE points_for END AS away_score,
+                 CASE WHEN is_home THEN team_id ELSE opponent_id END AS home_team_id,
+                 CASE WHEN is_home THEN opponent_id ELSE team_id END AS away_team_id FROM tg)
 ), wins AS (
     SELECT *, pos - row_number() OVER (PARTITION BY season, team_id ORDER BY pos) AS island
     FROM ordered WHERE result = 'W'

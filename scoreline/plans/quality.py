@@ -8,6 +8,7 @@ when every row passed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import league, quality, staging, strokeplay
 from scoreline.operators.quality import accepted_values, in_range, key, not_null, references, unique
+from scoreline.session import checkpoint_dir
 from scoreline.sources.tables import read_table
 
 # Conference names the league data uses; a re-cased or padded name is a violation.
 CONFERENCES = ("Coastal Conference", "Inland Conference")
+LAST_WEEK = 18
 
 
 def _games(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +52,7 @@ def check_values(spark: SparkSession, root: str, values: Sequence[str] = CONFERE
     return quality.check_values(_teams(spark, root), "conference", values)
 
 
-def check_range(spark: SparkSession, root: str, lo: int | None = 1, hi: int | None = 18) -> DataFrame:
+def check_range(spark: SparkSession, root: str, lo: int | None = 1, hi: int | None = LAST_WEEK) -> DataFrame:
     """Games whose week lies outside the season's weeks."""
     return quality.check_range(_games(spark, root), "week", lo, hi)
 
@@ -99,7 +102,7 @@ def league_checks(teams: DataFrame, games: DataFrame, conferences: Sequence[str]
         ("games", games, [
             unique("games_game_id_unique", "game_id"),
             not_null("games_game_id_not_null", "game_id"),
-            in_range("games_week_range", "week", 1, 18),
+            in_range("games_week_range", "week", 1, LAST_WEEK),
             references("games_home_team_exists", "home_team_id", teams, "team_id"),
             references("games_away_team_exists", "away_team_id", teams, "team_id"),
             in_range("games_home_score_min", "home_score", 0, None),
@@ -111,19 +114,22 @@ def run_suite(models: Sequence[tuple[str, DataFrame, list]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [quality.run_checks(m, df, checks) for m, df, checks in models])
 
 
-def league_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """One row per raw league check with its violations and pass flag."""
-    return league_checks(_teams(spark, root), _games(spark, root))
+def league_quality_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per raw league check with its violations and pass flag, stored for whoever decides on publishing."""
+    path = out or f"{checkpoint_dir(spark).rstrip('/')}/league-reports/{uuid.uuid4().hex}"
+    league_checks(_teams(spark, root), _games(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def league_model_checks(teams, games, team_games, dim_teams, facts, ranked,
-                        conferences: Sequence[str] = CONFERENCES) -> list[tuple[str, DataFrame, list]]:
+                        conferences: Sequence[str] = CONFERENCES,
+                        last_week: int = LAST_WEEK) -> list[tuple[str, DataFrame, list]]:
     """Checks of every league model: staged, intermediate and marts (25 checks)."""
     return [
         ("stg_teams", teams, key("stg_teams", "team_id")
          + [accepted_values("stg_teams_conference_values", "conference", conferences)]),
         ("stg_games", games, key("stg_games", "game_id") + [
-            in_range("stg_games_week_range", "week", 1, 18),
+            in_range("stg_games_week_range", "week", 1, last_week),
             references("stg_games_home_team_exists", "home_team_id", teams, "team_id"),
             references("stg_games_away_team_exists", "away_team_id", teams, "team_id"),
             in_range("stg_games_home_score_min", "home_score", 0, None),

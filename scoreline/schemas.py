@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
     DateType,
 )
@@ -75,6 +77,19 @@ ROUNDS = _struct(
     ("score_to_par", IntegerType()),
 )
 
+# Where games were played and when rounds started.
+GAME_SITES = _struct(
+    ("game_id", LongType()),
+    ("neutral_site", BooleanType()),
+)
+
+TEE_TIMES = _struct(
+    ("tournament_id", LongType()),
+    ("player_id", LongType()),
+    ("round_number", IntegerType()),
+    ("tee_time", TimestampNTZType()),
+)
+
 # Landed source documents: one row per fetch, request context beside the payload.
 _TEAM_ENTRY = _struct(
     ("team", _struct(
@@ -162,6 +177,8 @@ RAW_TABLES: dict[str, StructType] = {
     "golf_players": PLAYERS,
     "golf_results": RESULTS,
     "golf_round_scores": ROUNDS,
+    "league_game_sites": GAME_SITES,
+    "golf_tee_times": TEE_TIMES,
 }
 
 DOCUMENT_TABLES: dict[str, StructType] = {

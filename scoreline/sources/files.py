@@ -1,4 +1,4 @@
-"""Raw CSV tables in and out, and publishing of models to a target.
+"""Raw CSV tables in and out.
 
 CSV options are set so that a table survives a round trip exactly: quotes are
 doubled, text is never trimmed, NULL and the empty string are both an empty
@@ -7,12 +7,8 @@ field, and the header must name the declared columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 _CSV_WRITE = {
     "header": "true",
@@ -24,6 +20,7 @@ _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    "maxRecordsPerFile": "1000000",  # a file that holds text is read by one task
 }
 
 _CSV_READ = {
@@ -34,7 +31,6 @@ _CSV_READ = {
     "nullValue": "",
     "enforceSchema": "false",
     "mode": "FAILFAST",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -46,38 +42,12 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     An empty field is NULL. A header that does not name the declared columns, or
     a value that does not parse as its type, fails the read instead of yielding NULL.
+    Only text can hold line breaks, so tables without text are split within files.
     """
-    return spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    text = any(isinstance(f.dataType, StringType) for f in schema.fields)
+    return spark.read.options(**_CSV_READ, multiLine=str(text).lower()).schema(schema).csv(path)
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the table as a folder of headed UTF-8 CSV files."""
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
-
-
-def publish(
-    spark: SparkSession,
-    marts: Mapping[str, DataFrame],
-    root: str,
-    target: str,
-    views: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Rebuild each mart as a Parquet table under ``root/target`` and register views.
-
-    Staged and intermediate models become session views (they stay lazy); marts
-    replace whatever their folder held. Returns one row per mart with its row count
-    as read back from storage.
-    """
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    base = f"{root.rstrip('/')}/{target}"
-    counts = []
-    for name, df in marts.items():
-        path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(target).alias("target"), F.lit(name).alias("table_name"), "row_count"
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)

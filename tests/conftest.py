@@ -15,7 +15,7 @@ from scoreline.session import build_session
 
 TABLES = [
     "league_teams", "league_games", "golf_players", "golf_tournaments", "golf_results",
-    "golf_round_scores", "standings_docs", "scoreboard_docs", "leaderboard_docs",
+    "golf_round_scores", "standings_docs", "scoreboard_docs", "leaderboard_docs", "league_game_sites", "golf_tee_times",
 ]
 
 

@@ -13,6 +13,7 @@ from conftest import assert_same_rows, data_root, duck
 from scoreline import schemas
 from scoreline.operators import ingest
 from scoreline.plans import ingest as jobs
+from scoreline.sources.releases import Releases
 
 CASES = [
     ("read_documents", jobs.READ_DOCUMENTS_SQL),
@@ -44,11 +45,12 @@ def test_extract_jobs_match_sql(spark, scratch, dataset):
                      jobs.EXTRACT_LEAGUE_DOCUMENTS_SQL)
     assert_same_rows(jobs.extract_strokeplay_documents(spark, root, out + "/golf"), con,
                      jobs.EXTRACT_STROKEPLAY_DOCUMENTS_SQL)
-    teams = spark.read.parquet(out + "/league/league_teams.parquet")
+    teams = Releases(spark, out + "/league").read("league_teams")
     assert teams.count() == teams.select("team_id").distinct().count()
     # A rerun overwrites and gives the same tables.
     again = jobs.extract_strokeplay_documents(spark, root, out + "/golf")
-    assert again.count() == spark.read.parquet(out + "/golf/golf_results.parquet").count()
+    golf = Releases(spark, out + "/golf")
+    assert again.count() == golf.read("golf_results", 1).count() and golf.history() == [1, 2]
 
 
 def _leaderboard(spark, events, expected="Open"):

@@ -65,13 +65,13 @@ def test_failed_checks_keep_previous_marts(spark, scratch):
     games = spark.createDataFrame(
         [(1, 2023, 1, None, 1, 2, 24, 17), (2, 2023, 2, None, 2, 1, 20, 20)], schemas.GAMES)
     clean = warehouse.build_league(spark, teams, games, out, "dev")
-    assert clean.published
-    assert spark.read.parquet(f"{out}/dev/standings").count() == 2
+    published = warehouse.target_releases(spark, out, "dev")
+    assert clean.published and published.read("standings").count() == 2
     # A repeated game id fails the key check, so the live marts stay as they were.
     dirty_games = games.unionByName(games)
     dirty = warehouse.build_league(spark, teams, dirty_games, out, "dev")
     assert not dirty.published
-    assert spark.read.parquet(f"{out}/dev/fct_games").count() == 2
+    assert published.read("fct_games").count() == 2
     assert dirty.marts["fct_games"].count() == 4
 
 
