@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.operators import least_squares, models, ratings, sketches, staging
+from scoreline.operators import forecast, least_squares, models, ratings, sketches, staging
 from scoreline.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def home_advantage(spark: SparkSession, root: str) -> DataFrame:
 def tee_wave_effect(spark: SparkSession, root: str) -> DataFrame:
     """Strokes that an afternoon start cost, per tournament."""
     return least_squares.tee_wave_effect(_rounds(spark, root), read_table(spark, root, "golf_tee_times"))
+
+
+def division_title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's chance of winning its division, as seen after week 9."""
+    return forecast.division_title_odds(_games(spark, root), staging.stage_teams(read_table(spark, root, "league_teams")))
