@@ -76,15 +76,26 @@ def _lines(text: str) -> tuple[list[str], list[int], int]:
     return lines, sizes, len(lines) - len(set(lines))
 
 
+def _line_labels(features: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Which lines look like boilerplate, judged by how often each of their looks occurs in bad and in good documents.
+
+    Only whole documents are labelled, yet bad ones hold content and good ones a menu now and then.
+    """
+    size = MEASURES * (len(BINS) + 1)
+    among_bad, among_good = (np.bincount(features[x].ravel(), minlength=size) + 1.0 for x in (bad, ~bad))
+    odds = np.log(among_bad / (bad.sum() + len(BINS) + 1)) - np.log(among_good / ((~bad).sum() + len(BINS) + 1))
+    return odds[features].sum(axis=1) > 0
+
+
 def train(texts: list[str], good: list[int]) -> dict:
-    """Fit the line labels: lines of good documents count as content, lines of bad ones as boilerplate."""
+    """Fit the chain on lines that are labelled by their looks, so that labels change within a document."""
     parts = [_lines(t) for t in texts]
     lengths = np.array([len(lines) for lines, _, _ in parts], np.int64)
     if not lengths.sum():
         return {"weights": np.zeros(MEASURES * (len(BINS) + 1)), "move": np.zeros((2, 2))}
     features = np.concatenate([_line_features(lines, sizes) for lines, sizes, _ in parts])
     bad = np.repeat(~np.array(good, bool), lengths)
-    weights, move = chain.fit(features, MEASURES * (len(BINS) + 1), bad, lengths)
+    weights, move = chain.fit(features, MEASURES * (len(BINS) + 1), _line_labels(features, bad), lengths)
     return {"weights": weights, "move": move}
 
 

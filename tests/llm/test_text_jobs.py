@@ -177,6 +177,17 @@ def test_good_documents_are_kept(spark):
     assert np.mean([k for g, k in kept if not g]) < 0.1
 
 
+def test_only_the_menu_between_paragraphs_is_boilerplate(spark):
+    model = quality.fit(table(spark, "documents"), table(spark, "labels"))
+    before = ["The committee met on Tuesday to discuss the plans for the new bridge over the river.",
+              "Work would begin in the early spring of the following year, or so it was agreed."]
+    menu = ["HOME | NEWS | $$$", "LOGIN | SIGN UP #", "SHARE * * * | 100%"]
+    after = ["Nobody had expected the old mill to be repaired before the end of the summer."]
+    words = [sum(len(line.split()) for line in part) for part in (before + after, menu)]
+    found = quality.assess(model, ["\n".join(before + menu + after), "\n".join(before + after), "\n".join(menu)])
+    assert found["content_share"].tolist() == pytest.approx([words[0] / sum(words), 1, 0])
+
+
 # Toxicity
 
 def test_toxicity_of_held_out_documents(spark):
