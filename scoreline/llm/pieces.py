@@ -10,8 +10,8 @@ That makes it a parallel scan. A giant text is cut into chunks anywhere, even wi
 word. The state at a cut is the piece that reaches over or up to it. For each chunk, a
 transfer matrix tells which state on its left leads to which on its right; as only
 weight 0 survives, it is kept as the set of such pairs. The matrices of a text combine
-associatively, which settles the state at every cut, and then each chunk finds its own
-pieces independently of the others.
+associatively, a few neighbours to a task, which settles the state at every cut. Then
+each chunk finds its own pieces independently of the others.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -43,6 +43,8 @@ LONE = PIECE  # a character outside the vocabulary stands for itself
 NEVER = float("inf")
 State = tuple[str, int]  # a piece, and how many of its characters lie beyond the cut
 START: State = ("", 0)
+SPAN = 8  # neighbouring matrices multiplied in one task
+MATRIX = "array<struct<a: string, i: int, b: string, j: int>>"
 
 
 class Vocabulary:
@@ -215,20 +217,60 @@ def joined(left: set[tuple], right: set[tuple]) -> set[tuple]:
     return {(a, c) for a, b in left for c in on.get(b, ())}
 
 
-def states_at_cuts(matrices: list[set[tuple[State, State]]]) -> list[State]:
-    """The state after each chunk: the one on the only path through all matrices."""
+def states_at_cuts(matrices: list[set[tuple[State, State]]], entry: State, exit_: State) -> list[State]:
+    """The state after each of some neighbouring chunks: those on the only path through their matrices."""
     ahead: list[set] = [set()] * len(matrices)
-    ahead[-1] = {(a, b) for a, b in matrices[-1] if b[1] == 0}
-    for i in range(len(matrices) - 2, -1, -1):
-        on = {a for a, _ in ahead[i + 1]}
-        ahead[i] = {(a, b) for a, b in matrices[i] if b in on}
-    out, state = [], START
+    wanted = {exit_}
+    for i in range(len(matrices) - 1, -1, -1):
+        ahead[i] = {(a, b) for a, b in matrices[i] if b in wanted}
+        wanted = {a for a, _ in ahead[i]}
+    out, state = [], entry
     for pairs in ahead:
         state = next(b for a, b in sorted(pairs) if a == state)
         out.append(state)
     return out
 
 
+def _matrix(pairs: list[dict]) -> set[tuple[State, State]]:
+    return {((p["a"], p["i"]), (p["b"], p["j"])) for p in pairs}
+
+
+def chunk_states(matrices: DataFrame) -> DataFrame:
+    """The states before (a, i) and after (b, j) each chunk, from a table of _row, number and matrix.
+
+    Going up, each task multiplies at most SPAN neighbouring matrices, until a text has one.
+    Going down, each span's states settle those of the chunks or spans in it. So no task
+    sees all chunks of a text.
+    """
+    levels = [matrices.checkpoint()]
+    span = F.floor(F.col("number") / SPAN).cast("int")
+    last = levels[0].agg(F.max("number")).first()[0] or 0
+
+    def product(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = reduce(joined, map(_matrix, rows.sort_values("number")["matrix"]))
+        return pd.DataFrame({"_row": rows["_row"][:1], "number": rows["number"][:1] // SPAN, "matrix": [
+            [{"a": a, "i": i, "b": b, "j": j} for (a, i), (b, j) in sorted(pairs)]]})
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("number")
+        entry, exit_ = ((rows[piece].iloc[0], int(rows[over].iloc[0])) for piece, over in ("ai", "bj"))
+        after = states_at_cuts([_matrix(m) for m in rows["matrix"]], entry, exit_)
+        before = [entry, *after[:-1]]
+        return pd.DataFrame({
+            "_row": rows["_row"], "number": rows["number"], "a": [s[0] for s in before], "i": [s[1] for s in before],
+            "b": [s[0] for s in after], "j": [s[1] for s in after]})
+
+    while last:
+        levels.append(levels[-1].groupBy("_row", span).applyInPandas(product, f"_row long, number int, matrix {MATRIX}").checkpoint())
+        last //= SPAN
+    # A whole text begins with nothing before it and has one way to end.
+    states = levels.pop().select("_row", "number", F.inline("matrix")).where((F.col("a") == START[0]) & (F.col("i") == START[1]))
+    for level in reversed(levels):
+        states = level.withColumn("_span", span).join(states.withColumnRenamed("number", "_span"), ["_row", "_span"]).groupBy(
+            "_row", "_span").applyInPandas(settle, "_row long, number int, a string, i int, b string, j int")
+    return states
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(model: bytes) -> Vocabulary:
     """One vocabulary per Python worker, kept from task to task."""
@@ -287,23 +329,14 @@ def _encode_giants(docs: DataFrame, model: bytes, chunk: int) -> DataFrame:
         cut, "_row long, number int, before string, body string, after string"
     ).repartition("_row", "number").checkpoint()
 
-    @F.pandas_udf("array<struct<a: string, i: int, b: string, j: int>>")
+    @F.pandas_udf(MATRIX)
     def transfer(before: pd.Series, body: pd.Series, after: pd.Series, number: pd.Series) -> pd.Series:
         vocabulary = _vocabulary(model)
         return pd.Series([
             [{"a": a, "i": i, "b": b, "j": j} for (a, i), (b, j) in vocabulary.transfer(x, y, z, n == 0)]
             for x, y, z, n in zip(before, body, after, number)])
 
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("number")
-        after = states_at_cuts([{((p["a"], p["i"]), (p["b"], p["j"])) for p in m} for m in rows["matrix"]])
-        before = [START, *after[:-1]]
-        return pd.DataFrame({
-            "_row": rows["_row"], "number": rows["number"], "a": [s[0] for s in before], "i": [s[1] for s in before],
-            "b": [s[0] for s in after], "j": [s[1] for s in after]})
-
-    states = chunks.select("_row", "number", transfer("before", "body", "after", "number").alias("matrix")).groupBy(
-        "_row").applyInPandas(settle, "_row long, number int, a string, i int, b string, j int")
+    states = chunk_states(chunks.select("_row", "number", transfer("before", "body", "after", "number").alias("matrix")))
 
     @F.pandas_udf("array<int>")
     def encode(body: pd.Series, after: pd.Series, a: pd.Series, i: pd.Series, b: pd.Series, j: pd.Series) -> pd.Series:
