@@ -8,9 +8,13 @@ request's latest fetch and write the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreline.operators import ingest
+from scoreline.operators import ingest, shapes
 from scoreline.session import checkpoint_dir
 from scoreline.sources.releases import Releases
 from scoreline.sources.tables import read_documents as read_landed
@@ -31,6 +35,16 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return _docs(spark, root, "scoreboard")
 
 
+def response_shape_changes(spark: SparkSession, folders: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Every field path and value type in landed JSON per source and season, with new ones marked.
+
+    ``folders`` maps a source's name to its folder of JSON lines and the field that holds the response.
+    """
+    found = [shapes.response_shapes(spark.read.text(path), field).select(F.lit(source).alias("source"), "*")
+             for source, (path, field) in folders.items()]
+    return shapes.marked_new(reduce(DataFrame.unionByName, found))
+
+
 def flatten_teams(spark: SparkSession, root: str) -> DataFrame:
     """One raw team row per entry of every standings document."""
     return ingest.flatten_teams(_docs(spark, root, "standings"))
