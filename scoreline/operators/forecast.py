@@ -1,6 +1,6 @@
-"""Mid-season forecast: each team's chance of winning its division.
+"""Forecasts: each team's chance of winning its division, and each entrant's of winning a tournament.
 
-The games left are played many times over with seeded draws. A game's draws follow from its
+For a division, the games left are played many times over with seeded draws. A game's draws follow from its
 id, so both teams see the same results wherever they are worked out. What travels is one
 vector of wins per team; memory holds a few vectors, however many games or teams there are.
 """
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.least_squares import season_games
@@ -89,3 +89,63 @@ def division_title_odds(games: DataFrame, teams: DataFrame, week: int = 9) -> Da
     return listed.join(titles, same, "left").select(
         "season", "division", "team_id", F.when(F.col("so_far") > 0, F.col("half_wins") / (2 * F.col("so_far"))).alias("win_pct"),
         F.coalesce("odds", F.lit(0.0)).alias("title_odds"))
+
+
+# ---------------------------------------------------------------------------
+# Tournaments: who wins, from the rounds of earlier seasons.
+
+EARLIER = (Window.unboundedPreceding, -1)
+
+
+def _relative_rounds(tournaments: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per player and season, the number, sum and squared sum of strokes beyond the field's mean in each round."""
+    event = ["tournament_id", "round_number"]
+    scores = rounds.where(F.col("strokes").between(55, 100)).groupBy(*event, "player_id").agg(F.min("strokes").alias("strokes"))
+    beyond = F.col("strokes") - F.col("mean")
+    return scores.join(scores.groupBy(*event).agg(F.avg("strokes").alias("mean")), event).join(tournaments, "tournament_id").groupBy(
+        "player_id", "season").agg(F.count(F.lit(1)).alias("n"), F.sum(beyond).alias("total"), F.sum(beyond * beyond).alias("squares"))
+
+
+def _spreads(seasons: DataFrame, played: DataFrame) -> DataFrame:
+    """Per season, the variance of rounds (noise) and of players' levels (skill) over all seasons before it."""
+    n, total = F.col("n"), F.col("total")
+    by_season = played.groupBy("season").agg(
+        F.sum(n).alias("rounds"), F.count(F.lit(1)).alias("players"), F.sum(F.col("squares") - total * total / n).alias("within"),
+        (F.sum(total * total / n) - F.sum(total) * F.sum(total) / F.sum(n)).alias("between"),
+        (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("weight"))
+    before = Window.partitionBy(F.lit(0)).orderBy("season").rowsBetween(*EARLIER)  # one row per season
+    sums = {c: F.sum(c).over(before) for c in ("rounds", "players", "within", "between", "weight")}
+    known = seasons.join(by_season, "season", "left").select(
+        "season", *[c.alias(name) for name, c in sums.items()], F.count("players").over(before).alias("seasons"))
+    noise = F.when(F.col("rounds") > F.col("players"), F.greatest(F.col("within") / (F.col("rounds") - F.col("players")), F.lit(0.01)))
+    skill = F.when(F.col("weight") > 0, (F.col("between") - (F.col("players") - F.col("seasons")) * F.col("noise")) / F.col("weight"))
+    return known.withColumn("noise", F.coalesce(noise, F.lit(1.0))).select(
+        "season", "noise", F.greatest(F.coalesce(skill, F.lit(0.0)), F.lit(1e-6)).alias("skill"))
+
+
+def tournament_win_forecast(tournaments: DataFrame, results: DataFrame, rounds: DataFrame) -> DataFrame:
+    """tournament_id, player_id and win_probability for every entrant of all tournaments but the first season's.
+
+    Only rounds of earlier seasons count. A player's level is the mean distance from the
+    field, drawn towards 0 as far as few rounds leave it open; a newcomer's is all open.
+    The field's best four-round total lies about sqrt(2 ln entrants) deviations below the
+    mean, and each entrant's chance is proportional to how likely such a total is for the entrant.
+    """
+    listed = tournaments.select("tournament_id", "season").distinct()
+    seasons = listed.select("season").distinct()
+    first = seasons.agg(F.min("season")).first()[0]
+    played = _relative_rounds(listed, rounds)
+    entrants = results.select("tournament_id", "player_id").distinct().join(listed.where(F.col("season") > F.lit(first)), "tournament_id")
+    own = Window.partitionBy("player_id").orderBy("season").rowsBetween(*EARLIER)  # one row per season
+    history = played.select("player_id", "season", "n", "total").unionByName(
+        entrants.select("player_id", "season", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total"))
+    ).groupBy("player_id", "season").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
+        "player_id", "season", *[F.coalesce(F.sum(c).over(own), F.lit(0)).alias(c) for c in ("n", "total")])
+    sizes = entrants.groupBy("tournament_id").agg(F.count(F.lit(1)).alias("entrants"))
+    weight = F.col("n") + F.col("noise") / F.col("skill")
+    level, doubt = F.col("total") / weight, F.col("noise") / weight
+    reach = F.sqrt(2 * F.log("entrants") / (4 * F.col("noise") + 16 * F.col("skill")))
+    chances = entrants.join(history, ["player_id", "season"]).join(_spreads(seasons, played), "season").join(sizes, "tournament_id").select(
+        "tournament_id", "player_id", F.exp(8 * reach * reach * doubt - 4 * reach * level).alias("chance")).checkpoint()
+    return chances.join(chances.groupBy("tournament_id").agg(F.sum("chance").alias("_all")), "tournament_id").select(
+        "tournament_id", "player_id", (F.col("chance") / F.col("_all")).alias("win_probability"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.operators import forecast, least_squares, models, ratings, sketches, staging
+from scoreline.session import checkpoint_dir
 from scoreline.sources.tables import read_table
 
 
@@ -88,3 +89,9 @@ def tee_wave_effect(spark: SparkSession, root: str) -> DataFrame:
 def division_title_odds(spark: SparkSession, root: str) -> DataFrame:
     """Each team's chance of winning its division, as seen after week 9."""
     return forecast.division_title_odds(_games(spark, root), staging.stage_teams(read_table(spark, root, "league_teams")))
+
+
+def tournament_win_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every entrant's chance of winning each tournament, from the rounds of earlier seasons."""
+    checkpoint_dir(spark)
+    return forecast.tournament_win_forecast(_tournaments(spark, root), read_table(spark, root, "golf_results"), _rounds(spark, root))

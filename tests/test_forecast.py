@@ -49,3 +49,37 @@ def test_odds_match_enumeration(spark):
 def test_odds_of_a_division_sum_to_one(spark):
     found = analytics.division_title_odds(spark, data_root("odd")).groupBy("season", "division").agg(F.sum("title_odds").alias("all"))
     assert found.where(F.abs(F.col("all") - 1) > 1e-9).count() == 0 and found.count() > 100
+
+
+def test_tournament_chances(spark):
+    names = ["tournament_id", "player_id", "round_number", "strokes"]
+    tournaments = spark.createDataFrame([(1, 2020), (1, 2020), (2, 2021), (3, 2022)], "tournament_id long, season int")
+    entries = [(t, p) for t in (1, 2, 3) for p in range(1, 7)] + [(3, 99)]
+    scores = [(t, p, r, 68 + 2 * p + (p * r + t) % 3) for t, p in entries for r in (1, 2)]
+
+    def chances(entries, scores):
+        found = forecast.tournament_win_forecast(
+            tournaments, spark.createDataFrame(entries, names[:2]), spark.createDataFrame(scores, names)).collect()
+        return {(r["tournament_id"], r["player_id"]): r["win_probability"] for r in found}
+
+    found = chances(entries, scores)
+    assert set(found) == {e for e in entries if e[0] > 1} and min(found.values()) > 0
+    for t in (2, 3):
+        own = [found[t, p] for p in range(1, 7)]
+        assert own == sorted(own, reverse=True) and sum(own) + found.get((t, 99), 0) == pytest.approx(1)
+    # Repeated rows, and scores of the tournament itself or later ones, change nothing.
+    assert chances(entries * 2, scores + scores[:5]) == pytest.approx(found)
+    turned = chances(entries, [(t, p, r, s if t == 1 else 160 - s) for t, p, r, s in scores])
+    assert {e: turned[e] for e in found if e[0] == 2} == pytest.approx({e: found[e] for e in found if e[0] == 2})
+    assert turned[3, 1] != pytest.approx(found[3, 1])
+
+
+def test_tournament_forecast_beats_even_odds(spark):
+    root = data_root("odd")
+    found = analytics.tournament_win_forecast(spark, root)
+    winners = spark.read.parquet(f"{root}/golf_results.parquet").where("finish_position IS NOT NULL").groupBy("tournament_id").agg(
+        F.min(F.struct("finish_position", "player_id")).alias("_w")).select("tournament_id", "_w.player_id")
+    sizes = found.groupBy("tournament_id").agg(F.count(F.lit(1)).alias("n"))
+    loss, even = found.join(winners, ["tournament_id", "player_id"]).join(sizes, "tournament_id").agg(
+        F.avg(-F.log("win_probability")), F.avg(F.log("n"))).first()
+    assert loss < 0.8 * even
