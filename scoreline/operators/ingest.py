@@ -250,6 +250,10 @@ def assign_player_ids(entry_rows: DataFrame) -> DataFrame:
 
 
 def attach_player_ids(df: DataFrame, players: DataFrame) -> DataFrame:
-    """Replace ``player_name`` by the assigned ``player_id`` (exact name match)."""
+    """Replace ``player_name`` by the assigned ``player_id`` (exact name match).
+
+    Neither side is broadcast: Spark judges rows taken out of documents by the size of the
+    compressed files, which is far below their own.
+    """
     cols = ["player_id" if c == "player_name" else c for c in df.columns]
-    return df.join(players, "player_name", "inner").select(*cols)
+    return df.join(players.hint("merge"), "player_name", "inner").select(*cols)
