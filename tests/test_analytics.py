@@ -220,3 +220,9 @@ def test_style_clusters_cover_each_player_once(spark):
     assert len(ids) == len(set(ids))
     assert {r.cluster for r in out} <= set(range(4))
     assert len({r.cluster for r in out}) > 1
+
+
+def test_win_probability_is_scored_without_the_fitted_model(spark):
+    """The fitted model holds on to its training run, so the tasks that score get its coefficients only."""
+    plan = jobs.win_probability_model(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan
