@@ -1,8 +1,9 @@
 """Forecasts: each team's chance of winning its division, and each entrant's of winning a tournament.
 
 For a division, the games left are played many times over with seeded draws. A game's draws follow from its
-id, so both teams see the same results wherever they are worked out. What travels is one
-vector of wins per team; memory holds a few vectors, however many games or teams there are.
+id, so both teams see the same results wherever they are worked out. What travels are the open games
+and, per slice of a division's teams, the leaders of all draws; memory holds a few vectors, however
+many games or teams there are.
 """
 
 from __future__ import annotations
@@ -20,39 +21,56 @@ from scoreline.session import checkpoint_dir
 DRAWS = 4000  # a chance is then right to 0.008, one standard deviation
 
 
-def _wins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Wins in every draw, summed by team within a batch of games."""
+def _better(one: tuple, two: tuple) -> tuple:
+    """Draw by draw, the leader of two: by final rate, then differential so far, then smallest id."""
+    (rate, own, team), (other_rate, other_own, other_team) = one, two
+    behind = (other_rate > rate) | (other_rate == rate) & ((other_own > own) | (other_own == own) & (other_team < team))
+    return tuple(np.where(behind, b, a) for a, b in zip(one, two))
+
+
+LEADERS = "season int, division string, rate binary, differential binary, team_id binary"
+
+
+def _packed(season: int, division: str | None, leader: tuple) -> pd.DataFrame:
+    return pd.DataFrame([(season, division, *[part.tobytes() for part in leader])], columns=["season", "division", "rate", "differential", "team_id"])
+
+
+def _leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The leaders of every draw among a slice's teams of each division, whose open games come sorted by division and team."""
+    place = team = leader = None
+
+    def with_team() -> tuple:
+        number, half_wins, games, own = team
+        final = ((half_wins + 2 * won) / (2 * games), np.full(DRAWS, own, np.int64), np.full(DRAWS, number, np.int64))
+        return _better(leader, final) if leader else final
+
     for batch in batches:
-        rows = []
-        for (season, team), games in batch.groupby(["season", "team_id"]):
-            won = np.zeros(DRAWS, np.int32)
-            for game, chance, home in zip(games["game_id"], games["chance"], games["is_home"]):
+        for season, division, number, half_wins, games, own, game, chance, home in zip(*[batch[c] for c in batch.columns]):
+            here = (int(season), division if isinstance(division, str) else None)
+            if team and (here != place or number != team[0]):
+                leader = with_team()
+                team = None
+            if here != place:
+                if leader:
+                    yield _packed(*place, leader)
+                place, leader = here, None
+            if not team:
+                team, won = (number, half_wins, games, own), np.zeros(DRAWS, np.int64)
+            if chance == chance:  # else no game is left
                 drawn = np.random.default_rng([int(season) & 0xFFFFFFFF, int(game) & (1 << 63) - 1]).random(DRAWS) < chance
                 won += drawn if home else ~drawn
-            rows.append((season, team, won.tobytes()))
-        yield pd.DataFrame(rows, columns=["season", "team_id", "wins"])
-
-
-def _added(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(DRAWS, np.int32)
-    for part in parts:
-        for wins in part["wins"]:
-            total += np.frombuffer(wins, np.int32)
-    yield pd.DataFrame({"season": [key[0]], "team_id": [key[1]], "wins": [total.tobytes()]})
+    if team:
+        yield _packed(*place, with_team())
 
 
 def _titles(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each team is first: by final rate, then differential so far, then smallest id."""
-    rate, differential, first = np.full(DRAWS, -1.0), np.zeros(DRAWS, np.int64), np.zeros(DRAWS, np.int64)
+    """How often each team is first."""
+    leader = None
     for part in parts:
-        for team, half_wins, games, own, wins in zip(part["team_id"], part["half_wins"], part["games"], part["differential"], part["wins"]):
-            final = np.full(DRAWS, half_wins / (2 * games))
-            if wins is not None:
-                final = (half_wins + 2 * np.frombuffer(wins, np.int32)) / (2 * games)
-            level = final == rate
-            ahead = (final > rate) | level & ((own > differential) | (own == differential) & (team < first))
-            rate, differential, first = np.where(ahead, final, rate), np.where(ahead, own, differential), np.where(ahead, team, first)
-    teams, titles = np.unique(first, return_counts=True)
+        for rate, own, team in zip(part["rate"], part["differential"], part["team_id"]):
+            found = (np.frombuffer(rate), np.frombuffer(own, np.int64), np.frombuffer(team, np.int64))
+            leader = _better(leader, found) if leader else found
+    teams, titles = np.unique(leader[2], return_counts=True)
     yield pd.DataFrame({"season": key[0], "division": key[1], "team_id": teams, "odds": titles / DRAWS})
 
 
@@ -80,10 +98,14 @@ def division_title_odds(games: DataFrame, teams: DataFrame, week: int = 9) -> Da
     left = used.where(~F.col("played")).join(strengths[0], ["season", "home_team_id"]).join(strengths[1], ["season", "away_team_id"]).select(
         "season", "game_id", (home / (home + away)).alias("chance"), F.inline(F.array(*[
             F.struct(F.col(f"{s}_team_id").alias("team_id"), F.lit(s == "home").alias("is_home")) for s in ("home", "away")])))
-    vector = "season int, team_id long, wins binary"
-    wins = left.mapInPandas(_wins, vector).groupBy("season", "team_id").applyInPandas(_added, vector)
     listed = teams.select("team_id", "division").distinct().join(records, "team_id")
-    titles = listed.join(wins, ["season", "team_id"], "left").groupBy("season", "division").applyInPandas(
+    order = ["season", "division", "team_id"]
+    open_games = listed.where(F.col("season").isNotNull()).join(left, ["season", "team_id"], "left").select(
+        *order, "half_wins", "games", "differential", F.coalesce("game_id", F.lit(0)).alias("game_id"), "chance", F.coalesce("is_home", F.lit(False)).alias("is_home"))
+    # Slices follow the order, so that a division is spread over tasks, but a slice has few divisions. Their
+    # number is given, as Spark would otherwise merge them: the rows are small, but the draws take long.
+    slices = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    titles = open_games.repartitionByRange(slices, *order).sortWithinPartitions(*order).mapInPandas(_leaders, LEADERS).groupBy("season", "division").applyInPandas(
         _titles, "season int, division string, team_id long, odds double").withColumnsRenamed({"season": "_season", "division": "_division", "team_id": "_team"})
     same = (F.col("season") == F.col("_season")) & (F.col("team_id") == F.col("_team")) & F.col("division").eqNullSafe(F.col("_division"))
     return listed.join(titles, same, "left").select(

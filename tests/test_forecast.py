@@ -83,3 +83,18 @@ def test_tournament_forecast_beats_even_odds(spark):
     loss, even = found.join(winners, ["tournament_id", "player_id"]).join(sizes, "tournament_id").agg(
         F.avg(-F.log("win_probability")), F.avg(F.log("n"))).first()
     assert loss < 0.8 * even
+
+
+def test_leaders_of_a_division_are_the_same_however_it_is_sliced(spark):
+    """A division's teams are drawn in slices; one slice and many must give the same odds."""
+    day = dt.date(2022, 9, 1)
+    games = spark.createDataFrame([(i, 2022, 5 + i % 9, day, 1 + i % 5, 1 + (i + 1 + i % 3) % 5, i % 7, i % 4) for i in range(60)], schemas.GAMES)
+    teams = spark.createDataFrame([(i, "t", "t", "t", "t", "c", None if i == 5 else "d") for i in range(1, 6)], schemas.TEAMS)
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for slices in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", slices)
+            found.append(sorted((r["team_id"], r["title_odds"]) for r in forecast.division_title_odds(games, teams).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and sum(odds for team, odds in found[0] if team < 5) == pytest.approx(1) and found[0][4] == (5, 1.0)
