@@ -55,3 +55,15 @@ def test_corrected_scores_order_streaks_by_home_score(spark):
         games = [(1, 2023, 1, day, 1, 2, 5, 4), (2, 2023, 2, day, 3, 1, 0, 7), (2, 2023, 2, day, 3, 1, corrected, 2 if corrected else 7), (3, 2023, 3, day, 1, 2, 9, 0)]
         found = {r["team_id"]: r["longest_streak"] for r in league.longest_win_streaks(spark.createDataFrame(games, schemas.GAMES)).collect()}
         assert found[1] == 2
+
+
+def test_large_seasons_give_the_same_as_small_ones(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    games = [(s, int(a), int(b), int(rng.integers(-20, 20))) for s in (2020, 2021) for a, b in rng.integers(1, 9, (40, 2)) if a != b]
+    rows = spark.createDataFrame(games, "season int, one long, two long, margin int")
+    found = []
+    for together in (least_squares.TOGETHER, 0):
+        monkeypatch.setattr(least_squares, "TOGETHER", together)
+        found.append({(r["season"], r["team_id"]): (r["n"], r["sum_margin"], r["fit_margin"]) for r in least_squares.fit_teams(rows, ["margin"]).collect()})
+    assert found[0].keys() == found[1].keys()
+    assert all(found[0][k] == pytest.approx(found[1][k], abs=1e-7) for k in found[0])
