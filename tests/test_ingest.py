@@ -13,7 +13,6 @@ from conftest import assert_same_rows, data_root, duck
 from scoreline import schemas
 from scoreline.operators import ingest
 from scoreline.plans import ingest as jobs
-from scoreline.operators import ingest as ingest_ops
 from scoreline.sources.releases import Releases
 
 CASES = [
@@ -125,6 +124,6 @@ def test_names_are_matched_without_broadcasting_entries(spark):
     """Entries look small by their compressed files, so leaving the choice to Spark would gather them all in one place."""
     entries = spark.createDataFrame([(1, "Ann"), (2, "Bo"), (3, "Ann")], "tournament_id long, player_name string")
     players = spark.createDataFrame([(7, "Ann"), (8, "Bo")], "player_id long, player_name string")
-    found = ingest_ops.attach_player_ids(entries, players)
+    found = ingest.attach_player_ids(entries, players)
     assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [(1, 7), (2, 8), (3, 7)]
