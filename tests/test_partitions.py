@@ -22,3 +22,10 @@ def test_season_profile_is_spread(spark, capsys):
     tournaments = spark.createDataFrame([(0, 2020)], "tournament_id long, season int")
     scoring = strokeplay.player_tournament_scoring(_rounds(spark), results)
     _assert_spread(strokeplay.player_season_scoring(scoring, tournaments), capsys)
+
+
+def test_course_history_is_spread(spark, capsys):
+    results = spark.createDataFrame([(0, 0, 1)], "tournament_id long, player_id long, finish_position int")
+    tournaments = spark.createDataFrame([(0, "Open", 2020)], "tournament_id long, tournament_name string, season int")
+    scoring = strokeplay.player_tournament_scoring(_rounds(spark), results)
+    _assert_spread(strokeplay.player_course_history(scoring, tournaments), capsys)
