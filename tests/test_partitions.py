@@ -29,3 +29,7 @@ def test_course_history_is_spread(spark, capsys):
     tournaments = spark.createDataFrame([(0, "Open", 2020)], "tournament_id long, tournament_name string, season int")
     scoring = strokeplay.player_tournament_scoring(_rounds(spark), results)
     _assert_spread(strokeplay.player_course_history(scoring, tournaments), capsys)
+
+
+def test_cut_line_is_spread(spark, capsys):
+    _assert_spread(strokeplay.cut_line_by_tournament(_rounds(spark)), capsys)
