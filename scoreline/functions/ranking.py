@@ -8,9 +8,9 @@ slices we ask for), so its running sum is cheap and it can be broadcast.
 
 Numbering within groups uses the same slices: the group columns lead the range
 key, so a group holding a large share of the rows is spread over many slices
-instead of landing in one task. Each slice holds a contiguous run of each group;
-a table with one row per (group, slice) gives the run's first in-slice position
-and the number of the group's rows in earlier slices.
+instead of landing in one task. Each slice holds a contiguous run of each group,
+whose rows are numbered by themselves. Only a slice's first group can have rows in
+earlier slices, so the table of their numbers has at most one row per slice.
 
 Range boundaries are sampled each time a plan runs, so the sliced rows are
 written once as a reliable checkpoint in the cluster's shared checkpoint folder;
@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.functions.partitions import spread_by
 from scoreline.session import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
@@ -78,20 +79,20 @@ def sequence_within(
     is a group too.
     """
     sliced = _slice_rows(df, [*[F.col(k) for k in keys], *order], slices)
-    runs = sliced.groupBy("_seq_slice", *keys).agg(
-        F.min("_seq_pos").alias("_seq_first"), F.count(F.lit(1)).alias("_seq_n")
-    )
+    runs = sliced.groupBy("_seq_slice", *keys).agg(F.count(F.lit(1)).alias("_seq_n"))
     # At most one row per group and slice, so even a very large group has few rows here.
     earlier = Window.partitionBy(*keys).orderBy("_seq_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(
-        F.col("_seq_slice").alias("_seq_o_slice"), *[F.col(k).alias(f"_seq_o_{k}") for k in keys], "_seq_first",
-        F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_offset"),
-    )
+        F.col("_seq_slice").alias("_seq_o_slice"), *[F.col(k).alias(f"_seq_o_{k}") for k in keys],
+        F.sum("_seq_n").over(earlier).alias("_seq_offset"),
+    ).where(F.col("_seq_offset") > 0)
     cond = F.col("_seq_slice") == F.col("_seq_o_slice")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_seq_o_{k}"))
+    run = Window.partitionBy("_seq_slice", *keys).orderBy("_seq_pos")
     return (
-        sliced.join(offsets, cond)
-        .withColumn(name, F.col("_seq_offset") + F.col("_seq_pos") - F.col("_seq_first") + F.lit(1))
-        .drop("_seq_slice", "_seq_pos", "_seq_first", "_seq_offset", "_seq_o_slice", *[f"_seq_o_{k}" for k in keys])
+        spread_by(sliced, "_seq_slice", *keys).withColumn("_seq_nth", F.row_number().over(run))
+        .join(F.broadcast(offsets), cond, "left")
+        .withColumn(name, F.coalesce(F.col("_seq_offset"), F.lit(0)) + F.col("_seq_nth"))
+        .drop("_seq_slice", "_seq_pos", "_seq_nth", "_seq_offset", "_seq_o_slice", *[f"_seq_o_{k}" for k in keys])
     )

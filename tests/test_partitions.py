@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from scoreline.operators import strokeplay
 
 
@@ -33,3 +35,17 @@ def test_course_history_is_spread(spark, capsys):
 
 def test_cut_line_is_spread(spark, capsys):
     _assert_spread(strokeplay.cut_line_by_tournament(_rounds(spark)), capsys)
+
+
+def test_rolling_form_of_a_long_career(spark, capsys):
+    # Made up: one player with more rounds than are averaged together.
+    strokes = [60 + i * i % 37 for i in range(2100)]
+    rounds = spark.createDataFrame(
+        [(i, 1, 1, s, 0) for i, s in enumerate(strokes)],
+        "tournament_id long, player_id long, round_number int, strokes int, score_to_par int")
+    tournaments = spark.createDataFrame([(i, dt.date(2020, 1, 1)) for i in range(2100)], "tournament_id long, end_date date")
+    form = strokeplay.rolling_scoring_form(rounds, tournaments)
+    _assert_spread(form, capsys)
+    last = [strokes[max(0, i - 3):i + 1] for i in range(2100)]
+    assert {r.tournament_id: (r.n, r.form) for r in form.collect()} == {i: (len(x), sum(x) / len(x)) for i, x in enumerate(last)}
+    assert form.count() == 2100
