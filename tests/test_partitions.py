@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from scoreline.operators import strokeplay
+from scoreline.operators import models, strokeplay
 
 
 def _rounds(spark):
@@ -49,3 +49,8 @@ def test_rolling_form_of_a_long_career(spark, capsys):
     last = [strokes[max(0, i - 3):i + 1] for i in range(2100)]
     assert {r.tournament_id: (r.n, r.form) for r in form.collect()} == {i: (len(x), sum(x) / len(x)) for i, x in enumerate(last)}
     assert form.count() == 2100
+
+
+def test_style_profiles_are_worked_out_once(spark, capsys):
+    models.player_style_clusters(_rounds(spark), k=2).explain()
+    assert "Aggregate" not in capsys.readouterr().out
