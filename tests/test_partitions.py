@@ -33,6 +33,15 @@ def test_course_history_is_spread(spark, capsys):
     _assert_spread(strokeplay.player_course_history(scoring, tournaments), capsys)
 
 
+def test_course_history_does_not_copy_entries(spark, capsys):
+    results = spark.createDataFrame([(0, 0, 1)], "tournament_id long, player_id long, finish_position int")
+    tournaments = spark.createDataFrame([(0, "Open", 2020), (1, "Open", 2021)], "tournament_id long, tournament_name string, season int")
+    history = strokeplay.player_course_history(strokeplay.player_tournament_scoring(_rounds(spark), results), tournaments)
+    history.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert {(r.player_id, r.appearances, r.seasons) for r in history.collect()} == {(p, 2, 2) for p in range(5)}
+
+
 def test_cut_line_is_spread(spark, capsys):
     _assert_spread(strokeplay.cut_line_by_tournament(_rounds(spark)), capsys)
 
