@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from scoreline.operators import models, strokeplay
+from scoreline.operators import models, quality, strokeplay
 
 
 def _rounds(spark):
@@ -63,3 +63,8 @@ def test_rolling_form_of_a_long_career(spark, capsys):
 def test_style_profiles_are_worked_out_once(spark, capsys):
     models.player_style_clusters(_rounds(spark), k=2).explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_unique_checks_are_spread(spark, capsys):
+    _assert_spread(quality.run_checks("rounds", _rounds(spark), [
+        quality.unique("rounds_unique", "tournament_id", "player_id", "round_number")]), capsys)
