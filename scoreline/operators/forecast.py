@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.functions.partitions import spread_by
 from scoreline.operators.least_squares import season_games
 from scoreline.session import checkpoint_dir
 
@@ -122,7 +123,8 @@ EARLIER = (Window.unboundedPreceding, -1)
 def _relative_rounds(tournaments: DataFrame, rounds: DataFrame) -> DataFrame:
     """Per player and season, the number, sum and squared sum of strokes beyond the field's mean in each round."""
     event = ["tournament_id", "round_number"]
-    scores = rounds.where(F.col("strokes").between(55, 100)).groupBy(*event, "player_id").agg(F.min("strokes").alias("strokes"))
+    plausible = rounds.where(F.col("strokes").between(55, 100)).select(*event, "player_id", "strokes")
+    scores = spread_by(plausible, *event, "player_id").groupBy(*event, "player_id").agg(F.min("strokes").alias("strokes"))
     beyond = F.col("strokes") - F.col("mean")
     return scores.join(scores.groupBy(*event).agg(F.avg("strokes").alias("mean")), event).join(tournaments, "tournament_id").groupBy(
         "player_id", "season").agg(F.count(F.lit(1)).alias("n"), F.sum(beyond).alias("total"), F.sum(beyond * beyond).alias("squares"))
@@ -157,7 +159,7 @@ def tournament_win_forecast(tournaments: DataFrame, results: DataFrame, rounds:
     seasons = listed.select("season").distinct()
     first = seasons.agg(F.min("season")).first()[0]
     played = _relative_rounds(listed, rounds)
-    entrants = results.select("tournament_id", "player_id").distinct().join(listed.where(F.col("season") > F.lit(first)), "tournament_id")
+    entrants = spread_by(results.select("tournament_id", "player_id"), "tournament_id", "player_id").distinct().join(listed.where(F.col("season") > F.lit(first)), "tournament_id")
     own = Window.partitionBy("player_id").orderBy("season").rowsBetween(*EARLIER)  # one row per season
     history = played.select("player_id", "season", "n", "total").unionByName(
         entrants.select("player_id", "season", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total"))

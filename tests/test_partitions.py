@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from scoreline.operators import models, quality, strokeplay
+from scoreline.operators import forecast, models, quality, strokeplay
 
 
 def _rounds(spark):
@@ -68,3 +68,8 @@ def test_style_profiles_are_worked_out_once(spark, capsys):
 def test_unique_checks_are_spread(spark, capsys):
     _assert_spread(quality.run_checks("rounds", _rounds(spark), [
         quality.unique("rounds_unique", "tournament_id", "player_id", "round_number")]), capsys)
+
+
+def test_scores_of_a_forecast_are_spread(spark, capsys):
+    tournaments = spark.createDataFrame([(0, 2020)], "tournament_id long, season int")
+    _assert_spread(forecast._relative_rounds(tournaments, _rounds(spark)), capsys)
