@@ -2,17 +2,19 @@
 
 Each load leaves behind what later ones need: how often it held each key, and by how
 much it changed the violations of every check. Checks of single rows only look at the new
-load. For checks across rows, the stored counts of just those keys that the load touches
-tell what the violations were before and are now.
+load. For checks across rows, the stored counts of keys tell what the violations were
+before and are now; those of rounds are only read for tournaments that get more rounds.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreline.functions.partitions import spread_by
 from scoreline.operators import quality, staging
 from scoreline.operators.quality import in_range, not_null, references
 from scoreline.plans.quality import LAST_WEEK
@@ -21,25 +23,39 @@ from scoreline.sources.releases import Releases
 from scoreline.sources.tables import read_table
 
 GAME_IDS, ROUND_KEYS, COMPLETE = "games_game_id_unique", "rounds_key_unique", "rounds_complete"
+ROUND = ["tournament_id", "player_id", "round_number"]
 ROUNDS = 4
 
 
-def _key_counts(games: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Per check across rows and key: its rows ``n`` and, for tournaments, their distinct round numbers."""
-    def keyed(rows: DataFrame, name: str, columns: list[str], numbers) -> DataFrame:
-        return rows.groupBy(F.array(*[F.col(c).cast("bigint") for c in columns]).alias("key")).agg(
-            F.count(F.lit(1)).alias("n"), numbers.alias("numbers")).withColumn("check_name", F.lit(name))
+def _counted(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """How many rows ``n`` hold each key."""
+    return spread_by(rows.select(*columns), *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
 
-    none = F.first(F.lit(None).cast("array<bigint>"))
-    return keyed(games.where(F.col("game_id").isNotNull()), GAME_IDS, ["game_id"], none).unionByName(
-        keyed(rounds, ROUND_KEYS, ["tournament_id", "player_id", "round_number"], none)).unionByName(
-        keyed(rounds, COMPLETE, ["tournament_id"], F.collect_set(F.col("round_number").cast("bigint"))))
 
+def _repeats(known: DataFrame | None, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Per key, by how much its new rows change the number of rows with a repeated key."""
+    def repeated(n: str) -> Column:
+        return F.when(F.col(n) > 1, F.col(n)).otherwise(0)
 
-def _violations(n: str, numbers: str):
-    repeated = F.when(F.col(n) > 1, F.col(n)).otherwise(0)
-    incomplete = ((F.col(n) > 0) & (F.size(F.array_distinct(numbers)) != ROUNDS)).cast("bigint")
-    return F.when(F.col("check_name") == COMPLETE, incomplete).otherwise(repeated)
+    if known is None:
+        return new.select(repeated("n").alias("violations"))
+    both = new.select(*columns, "n", F.lit(0).cast("bigint").alias("before")).unionByName(
+        known.select(*columns, "n", F.col("n").alias("before")))
+    return spread_by(both, *columns).groupBy(*columns).agg(F.sum("n").alias("n"), F.sum("before").alias("before")).select(
+        (repeated("n") - repeated("before")).alias("violations"))
+
+
+def _incomplete(known: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Per tournament, whether its new rounds complete it (-1) or leave it incomplete for the first time (1)."""
+    rows = new.withColumn("_old", F.lit(False))
+    if known is not None:
+        rows = rows.unionByName(known.select(*new.columns).withColumn("_old", F.lit(True)))
+    before = F.flatten(F.collect_list(F.when(F.col("_old"), F.col("numbers"))))
+    now = F.flatten(F.collect_list("numbers"))
+    return rows.groupBy("tournament_id").agg(
+        (F.size(F.array_distinct(now)) != ROUNDS).cast("bigint").alias("now"),
+        ((F.count_if("_old") > 0) & (F.size(F.array_distinct(before)) != ROUNDS)).cast("bigint").alias("before"),
+    ).select((F.col("now") - F.col("before")).alias("violations"))
 
 
 def check_load(state: Releases, load: int, games: DataFrame, rounds: DataFrame, teams: DataFrame) -> None:
@@ -49,15 +65,20 @@ def check_load(state: Releases, load: int, games: DataFrame, rounds: DataFrame,
     """
     if ("checks", str(load)) in state.manifest():
         return
-    new = _key_counts(games, rounds).checkpoint()
-    known = state.read("keys")
-    touched = new.limit(0) if known is None else known.drop("load").join(new.select("check_name", "key"), ["check_name", "key"], "left_semi")
-    rows = touched.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
-    changes = rows.groupBy("check_name", "key").agg(
-        F.sum(F.when(F.col("_old"), F.col("n")).otherwise(0)).alias("n_before"), F.sum("n").alias("n_now"),
-        F.flatten(F.collect_list(F.when(F.col("_old"), F.col("numbers")))).alias("before"),
-        F.flatten(F.collect_list("numbers")).alias("now"),
-    ).select("check_name", (_violations("n_now", "now") - _violations("n_before", "before")).alias("violations"))
+    game_ids = _counted(games.where(F.col("game_id").isNotNull()), ["game_id"]).checkpoint()
+    keys = _counted(rounds, ROUND).checkpoint()
+    events = keys.groupBy("tournament_id").agg(F.collect_set("round_number").alias("numbers"))
+    known_events, known_keys = state.read("events"), None
+    if known_events is not None:  # a round can only repeat one of a tournament that had rounds before
+        again = known_events.select("tournament_id").distinct().join(
+            events.select(F.col("tournament_id").alias("_new")), F.col("tournament_id").eqNullSafe(F.col("_new")), "left_semi")
+        if not again.isEmpty():
+            again = again.withColumnRenamed("tournament_id", "_again")
+            known_keys = state.read("round_keys").join(again, F.col("tournament_id").eqNullSafe(F.col("_again")), "left_semi")
+    changes = reduce(DataFrame.unionByName, [rows.withColumn("check_name", F.lit(name)) for name, rows in (
+        (GAME_IDS, _repeats(state.read("game_ids"), game_ids, ["game_id"])),
+        (ROUND_KEYS, _repeats(known_keys, keys, ROUND)),
+        (COMPLETE, _incomplete(known_events, events)))])
     none = state.spark.createDataFrame([(name, 0) for name in (GAME_IDS, ROUND_KEYS, COMPLETE)], "check_name string, violations long")
     single = quality.run_checks("games", games, [
         not_null("games_game_id_not_null", "game_id"),
@@ -71,9 +92,9 @@ def check_load(state: Releases, load: int, games: DataFrame, rounds: DataFrame,
         in_range("rounds_par_range", "round_par", 68, 74),
     ])).select("check_name", "violations")
     checks = single.unionByName(changes).unionByName(none).groupBy("check_name").agg(F.sum("violations").alias("violations"))
+    tables = {"game_ids": game_ids, "round_keys": keys, "events": events, "checks": checks}
     state.make_current(state.write(
-        {"keys": new.withColumn("load", F.lit(load)), "checks": checks.withColumn("load", F.lit(load))},
-        {"keys": ("load", [load]), "checks": ("load", [load])}))
+        {name: rows.withColumn("load", F.lit(load)) for name, rows in tables.items()}, {name: ("load", [load]) for name in tables}))
 
 
 def checks_by_load(state: Releases) -> DataFrame:

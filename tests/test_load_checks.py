@@ -41,6 +41,19 @@ def test_violations_across_loads(spark, tmp_path):
         (2, "rounds_key_unique"): 2, (3, "rounds_key_unique"): 2}
 
 
+
+def test_rounds_of_other_tournaments_are_not_read_again(spark, tmp_path, monkeypatch):
+    teams = staging.stage_teams(spark.createDataFrame([], TEAMS))
+    games = staging.stage_games(spark.createDataFrame([], GAMES))
+    state, read = Releases(spark, str(tmp_path)), []
+    held = state.read
+    monkeypatch.setattr(state, "read", lambda name, *rest: read.append(name) or held(name, *rest))
+    for load, tournament in ((1, 5), (2, 6), (3, 5)):
+        read.clear()
+        load_checks.check_load(state, load, games, staging.stage_rounds(spark.createDataFrame([(tournament, 7, 1, 70, -1)], ROUNDS)), teams)
+        assert set(read) == {"game_ids", "events"} | ({"round_keys"} if load == 3 else set())
+
+
 def test_shapes_of_landed_json(spark):
     documents = [  # made up
         {"season": 2020, "events": [{"id": "1", "score": 3}, {"id": "2", "score": None}]},
