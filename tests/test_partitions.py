@@ -73,3 +73,13 @@ def test_unique_checks_are_spread(spark, capsys):
 def test_scores_of_a_forecast_are_spread(spark, capsys):
     tournaments = spark.createDataFrame([(0, 2020)], "tournament_id long, season int")
     _assert_spread(forecast._relative_rounds(tournaments, _rounds(spark)), capsys)
+
+
+def test_player_names_join_rounds_last(spark, capsys):
+    players = spark.createDataFrame([(p, f"Player {p}") for p in range(5)], "player_id long, player_name string")
+    tournaments = spark.createDataFrame([(0, "Open", 2020)], "tournament_id long, tournament_name string, season int")
+    facts = strokeplay.round_facts(_rounds(spark), players, tournaments)
+    facts.explain()
+    last = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "player_id" in last and "tournament_id" not in last
+    assert facts.count() == 20
