@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from scoreline.functions import partitions
 from scoreline.operators import forecast, models, quality, strokeplay
 
 
@@ -26,6 +27,15 @@ def test_season_profile_is_spread(spark, capsys):
     _assert_spread(strokeplay.player_season_scoring(scoring, tournaments), capsys)
 
 
+def test_more_rounds_make_more_partitions(spark, capsys, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 4)
+    results = spark.createDataFrame([(0, 0, 1)], "tournament_id long, player_id long, finish_position int")
+    scoring = strokeplay.player_tournament_scoring(_rounds(spark), results)
+    assert scoring.count() == 15
+    scoring.explain()
+    assert ", 15), REPARTITION_BY_NUM" in capsys.readouterr().out  # 60 rounds
+
+
 def test_course_history_is_spread(spark, capsys):
     results = spark.createDataFrame([(0, 0, 1)], "tournament_id long, player_id long, finish_position int")
     tournaments = spark.createDataFrame([(0, "Open", 2020)], "tournament_id long, tournament_name string, season int")
