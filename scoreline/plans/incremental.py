@@ -124,8 +124,13 @@ def load_scoreboards(state: Releases, docs: DataFrame, teams: DataFrame) -> Data
     Returns season, games_added, games_removed, games_changed and games for those seasons.
     Every load's reports are kept, so documents may also arrive late or again.
     """
+    return load_final_games(state, ingest.final_game_candidates(docs), teams)
+
+
+def load_final_games(state: Releases, finals: DataFrame, teams: DataFrame) -> DataFrame:
+    """``load_scoreboards`` for final games that have been taken out of their documents."""
     load = len(state.history()) + 1
-    new = _newest_reports(ingest.final_game_candidates(docs).withColumn("position", -F.col("_event_pos"))).checkpoint()
+    new = _newest_reports(finals.withColumn("position", -F.col("_event_pos"))).checkpoint()
     kept = state.read("reports")
     before = new.limit(0) if kept is None else _newest_reports(
         kept.drop("load").join(new.select("game_id"), "game_id", "left_semi"))
@@ -157,16 +162,20 @@ def load_scoreboards(state: Releases, docs: DataFrame, teams: DataFrame) -> Data
 
 
 def load_late_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load all landed scoreboards year by year of fetching; returns what each load changed in which season."""
+    """Load all landed scoreboards year by year of fetching; returns what each load changed in which season.
+
+    Final games are taken out of all documents at once: the documents aren't stored by year,
+    so every load would read them all.
+    """
     docs = read_documents(spark, table_path(root, "scoreboard_docs"), "scoreboard")
     standings = read_documents(spark, table_path(root, "standings_docs"), "standings")
     checkpoint_dir(spark)
     teams = history.merge_teams(None, history.team_updates(ingest.team_entries(standings))).select(*ingest.TEAM_COLUMNS).checkpoint()
     state = _state(spark, out, "league-loads")
-    year = F.year("fetched_at")
+    finals, year = ingest.final_game_candidates(docs).checkpoint(), F.year("fetched_at")
     changes = [
-        load_scoreboards(state, docs.where(year == y), teams).select(
+        load_final_games(state, finals.where(year == y), teams).select(
             F.lit(y).alias("load_year"), "season", "games_added", "games_removed", "games_changed", "games")
-        for (y,) in docs.select(year).distinct().orderBy(year).collect()]
+        for (y,) in finals.select(year).distinct().orderBy(year).collect()]
     return reduce(DataFrame.unionByName, changes) if changes else spark.createDataFrame(
         [], "load_year int, season int, games_added long, games_removed long, games_changed long, games long")

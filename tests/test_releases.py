@@ -8,6 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck, spark_rows
 from scoreline import schemas
+from scoreline.operators import ingest
 from scoreline.plans import incremental, warehouse
 from scoreline.sources.releases import Releases
 from scoreline.streaming import scoreboard
@@ -110,3 +111,10 @@ def test_late_results_rewrite_changed_seasons(spark, tmp_path):
     teams = spark.createDataFrame([], schemas.TEAMS)
     assert incremental.load_scoreboards(state, docs, teams).count() == 0  # the same documents again
     assert {k: v for k, v in state.manifest().items() if k[0] != "reports"} == {k: v for k, v in held.items() if k[0] != "reports"}
+
+
+def test_late_results_read_documents_once(spark, tmp_path, monkeypatch):
+    taken, take = [], ingest.final_game_candidates
+    monkeypatch.setattr(ingest, "final_game_candidates", lambda docs: taken.append(docs) or take(docs))
+    loads = {r["load_year"] for r in incremental.load_late_results(spark, data_root("sf0.001"), str(tmp_path)).collect()}
+    assert len(loads) > 1 and len(taken) == 1
